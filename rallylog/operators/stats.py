@@ -298,7 +298,7 @@ def unknown_code_report(events: DataFrame) -> DataFrame:
     known = F.lit(False)
     for pattern in KNOWN_FORMS:
         known = known | codes.matches("code", pattern)
-    known = known | F.col("code").isin(*TIMEOUT_CODES)
+    known = known | F.coalesce(F.col("code").isin(*TIMEOUT_CODES), F.lit(False))
     return (events.filter(~known)
                   .groupBy("match_id", "code")
                   .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq")))

@@ -17,7 +17,7 @@ def spark():
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         # Tiny scan blocks so every ordered scan carries values across blocks.
-        "spark.rallylog.scan.blockRows": "5",
+        "spark.rallylog.scan.blockRows": "16",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

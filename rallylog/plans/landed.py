@@ -224,3 +224,17 @@ def select_setters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_setters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.label_setters(st.select_setters(tb.roster_players(spark, tables_dir))).select(
         "match_id", "line_no", "team", "jersey", "label")
+
+
+def predict_setter_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted setter position of every rally of teams whose roster marks no
+    setter, from a model learned on rallies with a rostered setter on court."""
+    from rallylog.operators import predict as pr
+    roster = tb.roster_players(spark, tables_dir)
+    p = job.prepare(tb.scout_events(spark, tables_dir), roster, checkpoint=False)
+    features = pr.rally_features(p.team_events)
+    model = pr.train(features)
+    with_setter = st.select_setters(roster).select("match_id", "team").distinct()
+    lacking = features.join(with_setter, ["match_id", "team"], "left_anti")
+    return pr.predict(lacking, model).select("match_id", "team", "rally", "rot", "set_pos",
+                                             "predicted_pos", "confidence")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
@@ -29,8 +29,9 @@ from rallylog.llm.corpus import table
 # numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-CACHED_PIECES = 1 << 19
-CACHED_PAIRS = 1 << 20
+CACHED_PIECES = 1 << 18
+CACHED_PAIRS = 1 << 18
+TOGETHER = 1 << 20
 NEVER = 1 << 31
 
 
@@ -45,7 +46,7 @@ class Vocabulary:
         self.endings = {token[start:]: -1 for token in self.ranks for start in range(1, len(token))}
         self.endings.update(self.ranks)
         self.fits = lru_cache(CACHED_PAIRS)(self._fits)
-        self.coded: dict[bytes, bytes] = {}
+        self.coded: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Plain BPE of a few bytes: join the neighbours of lowest rank, leftmost first."""
@@ -63,23 +64,26 @@ class Vocabulary:
         pair = [left, right] if left >= 0 else [right]
         return self.merge(self.decode(pair)) == pair
 
-    def learn(self, pieces: Iterable[bytes]) -> None:
+    def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces in sorted order, so that each keeps the prefix it shares with the last."""
         prefix = PrefixEncoding(self)
-        for piece in sorted(pieces):
+        for text in sorted(pieces):
+            piece = text.encode()
             whole = self.ranks.get(piece)
             if whole is None:
                 shared = len(commonprefix((prefix.piece, piece)))
                 prefix.edit(shared, len(prefix.piece), piece[shared:])
-            self.coded[piece] = array("i", prefix.ids() if whole is None else [whole]).tobytes()
+            self.coded[text] = array("i", prefix.ids() if whole is None else [whole]).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Token ids of whole texts, each as packed 32-bit integers."""
-        split = [[piece.encode() for piece in SPLITTER.findall(text)] for text in texts]
-        if len(self.coded) > CACHED_PIECES:
-            self.coded.clear()
-        self.learn(set(chain.from_iterable(split)).difference(self.coded))
-        return [b"".join(map(self.coded.__getitem__, pieces)) for pieces in split]
+        for some in by_size(texts):
+            split = list(map(SPLITTER.findall, some))
+            if len(self.coded) > CACHED_PIECES:
+                self.coded.clear()
+            self.learn(set(chain.from_iterable(split)).difference(self.coded))
+            for pieces in split:
+                yield b"".join(map(self.coded.__getitem__, pieces))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that token ids stand for."""
@@ -126,6 +130,18 @@ class PrefixEncoding:
 SPLITTER = regex.compile(SPLIT_PATTERN)
 
 
+def by_size(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Lists of neighbouring texts of about a million characters, or one longer text."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= TOGETHER:
+            yield some
+            some, size = [], 0
+    yield some
+
+
 @lru_cache(4)
 def _vocabulary(rank_file: bytes) -> Vocabulary:
     """One vocabulary, with its caches, for each Python worker."""
@@ -142,18 +158,20 @@ def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids of each whole text; null counts as empty and gives no tokens.
 
     Special tokens are never produced: their text is encoded like any other.
+    Spark takes the column for non-deterministic, so that it encodes a text once
+    however often the ids are used.
     """
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(rank_file)
-        coded = vocabulary.encode([text or "" for text in texts.to_pylist()])
+        coded = list(vocabulary.encode(text or "" for text in texts.to_pylist()))
         offsets = [0]
         for ids in coded:
             offsets.append(offsets[-1] + len(ids) // 4)
         values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(coded))])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
-    return run(text)
+    return run.asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:

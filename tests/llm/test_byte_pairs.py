@@ -24,7 +24,7 @@ def library(vocabulary):
 
 
 def ids(packed: bytes) -> list[int]:
-    return memoryview(packed).cast("i").tolist()
+    return list(memoryview(packed).cast("i"))
 
 
 @settings(max_examples=300, deadline=None)

@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rallylog.llm.corpus import table
+from rallylog.llm.corpus import small_batches, table
 
 # The split pattern that belongs to the rank files: contractions, words,
 # numbers, other signs, white space.
@@ -164,11 +164,11 @@ def encode(text: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(rank_file)
-        coded = list(vocabulary.encode(text or "" for text in texts.to_pylist()))
-        offsets = [0]
-        for ids in coded:
-            offsets.append(offsets[-1] + len(ids) // 4)
-        values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(coded))])
+        packed, offsets = bytearray(), [0]
+        for ids in vocabulary.encode(text.as_py() or "" for text in texts):
+            packed += ids
+            offsets.append(len(packed) // 4)
+        values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(packed)])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
     return run.asNondeterministic()(text)
@@ -192,6 +192,7 @@ def encode_documents(spark: SparkSession, tables_dir: str, rank_path: str | None
     the folder that TOKENIZER_DIR names.  The ids digest covers the decimal ids
     joined by commas, the other one the decoded bytes.
     """
+    small_batches(spark)
     ranks = read_ranks(rank_path or default_ranks())
     ids = table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
     return ids.select(

@@ -14,6 +14,11 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of 16 MB at most, to bound a task's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows, read from a Parquet table in the shared folder.
 

@@ -28,11 +28,18 @@ def ids(packed: bytes) -> list[int]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("theinrosa THE'19\n\t!é漢🙂"), max_size=40), max_size=4))
+@given(st.lists(st.text(st.sampled_from("theinrosa THE'19\n\t!é漢🙂\x1c\x85\xa0²ª\u0301"), max_size=40), max_size=4))
 def test_same_ids_as_library(vocabulary, library, texts):
     assert [ids(x) for x in vocabulary.encode(texts)] == [library.encode_ordinary(t) for t in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.characters(max_codepoint=0x24f), max_size=40))
+def test_latin_texts(vocabulary, library, text):
+    assert ids(next(iter(vocabulary.encode([text])))) == library.encode_ordinary(text)
+    assert bp.split(text) == bp.SPLITTER.findall(text)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("abeinrst"), max_size=30), st.text(st.sampled_from("abeinrst"), max_size=9),
        st.integers(0, 30), st.integers(0, 30))

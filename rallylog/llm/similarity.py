@@ -5,18 +5,18 @@ threshold.  Overlaps are counted as a sparse matrix product: documents by n-gram
 times its transpose, in blocks of documents that can link at all.
 
 1. Documents with equal sets become one class; copies take no further part.
-2. Sets of similarity t share one of the first (1 - t) of their n-grams, in any
+2. Only n-grams that several classes share can overlap.  A class goes on only if
+   these make up enough of its set.
+3. Sets of similarity t share one of the first (1 - t) of their n-grams, in any
    order that is the same for all.  With rare n-grams first, few unrelated
-   documents meet there.  A sketch of fixed size counts n-grams for this order.
-3. Documents that meet, directly or through others, form a block.  A large block
-   is cut into chunks, and each pair of chunks is a task.
+   documents meet there.  Those that meet, directly or through others, form a
+   block.  A large block is cut into chunks, and each pair of chunks is a task.
 4. In a task, the product's rows are computed one by one, pairs are discarded by
    their sizes first, and rows that can add no connection are left out.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +31,8 @@ from rallylog.llm.corpus import small_batches, table, written
 
 WORDS = 5
 PERCENT = 75
-# Counters of the sketch, in slices that are added up separately.
-SKETCH, SLICES = 1 << 22, 1 << 6
+# Bits of an n-gram's hash that are compared between documents.
+BITS = 48
 # N-grams in a chunk of documents.
 CHUNK = 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -54,87 +54,71 @@ def ngrams(text: str | None, words: int = WORDS) -> np.ndarray:
     return np.unique(joined)
 
 
-def prefix_length(size: int, percent: int = PERCENT) -> int:
-    """How many n-grams of a set suffice to meet every set that is similar enough."""
-    return size - -(-size * percent // 100) + 1
+def class_name(grams: np.ndarray) -> int:
+    """A number for a set of n-grams."""
+    return int(np.uint64(xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``class``, equal for equal sets.
+def classify(docs: DataFrame) -> DataFrame:
+    """Add ``n_shingles``, the size of a document's set, and ``class``, equal for equal sets."""
+    @F.arrow_udf("struct<n_shingles:long,class:long>")
+    def run(texts: pa.Array) -> pa.Array:
+        found = [(len(grams), class_name(grams)) for grams in (ngrams(t.as_py()) for t in texts)]
+        return pa.StructArray.from_arrays(
+            [pa.array([x[i] for x in found], pa.int64()) for i in range(2)], ["n_shingles", "class"])
 
-    Rows without a document hold each task's n-gram counts, slice by slice."""
-    kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "class": pa.int64(), "slice": pa.int32(),
-             "counts": pa.binary()}
+    return docs.select("doc_id", run("text").alias("set")).select("doc_id", "set.*")
 
-    def rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [columns.get(name, pa.nulls(count, kind)) for name, kind in kinds.items()], list(kinds))
 
+def shared_ngrams(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``class``, ``n_shingles`` and ``grams``: the n-grams that other classes have too, rare ones first.
+
+    Leaves out classes that share too few to be similar to any other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SKETCH, np.uint32)
+        seen = set()
         for batch in batches:
-            sizes, classes = [], []
             for text in batch["text"]:
                 grams = ngrams(text.as_py())
-                counts[grams % SKETCH] += 1
-                sizes.append(len(grams))
-                classes.append(xxh3_64_intdigest(grams.tobytes()))
-            yield rows(len(sizes), doc_id=batch["doc_id"], n_shingles=pa.array(sizes, pa.int64()),
-                        **{"class": pa.array(np.array(classes, np.uint64).view(np.int64))})
-        if counts.any():
-            packed = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, SLICES)]
-            yield rows(SLICES, slice=pa.array(range(SLICES), pa.int32()), counts=pa.array(packed, pa.binary()))
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, class long, slice int, counts binary")
-
-
-def _total_counts(found: DataFrame) -> np.ndarray:
-    """The sketch over all documents; its size doesn't depend on theirs."""
-    def add(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(zlib.decompress(x), np.uint32).astype(np.uint64) for x in part["counts"].to_pylist())
-        return pa.table({"slice": part["slice"][:1], "counts": [total.tobytes()]})
+                name = class_name(grams)
+                if len(grams) and name not in seen:
+                    seen.add(name)
+                    columns = (grams >> np.uint64(64 - BITS)).view(np.int64), *(
+                        np.full(len(grams), x) for x in (name, len(grams)))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "class", "n_shingles"])
 
-    slices = found.where("slice is not null").select("slice", "counts").groupBy("slice") \
-        .applyInArrow(add, "slice int, counts binary").collect()
-    return np.concatenate([np.frombuffer(r.counts, np.uint64) for r in sorted(slices)] or [np.zeros(SKETCH, np.uint64)])
+    rows = docs.select("text").mapInArrow(run, "gram long, class long, n_shingles long")
+    same = Window.partitionBy("gram")
+    shared = rows.select("*", F.count("*").over(same).alias("rows"), F.min("class").over(same).alias("first"),
+                         F.max("class").over(same).alias("last")).where("first != last")
+    return shared.groupBy("class", "n_shingles").agg(
+        F.sort_array(F.collect_set(F.struct("rows", "gram")))["gram"].alias("grams")) \
+        .where(100 * F.size("grams") >= percent * F.col("n_shingles"))
 
 
-def candidate_blocks(docs: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``node`` (a class of documents) and ``component``, the block that it belongs to.
+def candidate_blocks(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``class`` and ``component``, the block of each class that may be similar to another.
 
     Every two classes of sufficient similarity are in one block."""
-    order = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen = order.value, set()
-        for batch in batches:
-            grams, classes = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-            for text in batch["text"]:
-                own = ngrams(text.as_py())
-                name = xxh3_64_intdigest(own.tobytes())
-                if len(own) and name not in seen:
-                    seen.add(name)
-                    rare = np.lexsort((own, counts[own % SKETCH]))[:prefix_length(len(own))]
-                    grams.append(own[rare])
-                    classes.append(np.full(len(rare), name, np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(x).view(np.int64)) for x in (grams, classes)], ["gram", "a"])
-
-    rows = docs.select("text").mapInArrow(run, "gram long, a long")
+    # All n-grams that no other class has come before the shared ones.
+    first = F.size("grams") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1
+    rows = sets.select(F.col("class").alias("a"), F.explode(F.slice("grams", F.lit(1), first)).alias("gram"))
     # Neighbours in each n-gram's list of classes: as many edges as rows, not pairs.
     before = F.lag("a").over(Window.partitionBy("gram").orderBy("a"))
-    return connected_components(rows.select("a", before.alias("b")).where("b != a").distinct())
+    edges = rows.select("a", before.alias("b")).where("b != a").distinct()
+    return connected_components(edges).withColumnRenamed("node", "class")
 
 
 class Incidence:
-    """Documents by n-grams, to count how many n-grams one document shares with all."""
+    """Documents by n-grams, to count how many n-grams one document shares with all.
+
+    ``sizes`` are those of the whole sets, of which n-grams without a partner may be missing."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
-        self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
+        lengths = np.array([len(s) for s in sets])
+        self.sizes = sizes
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
         _, self.columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        rows = np.repeat(np.arange(len(sets)), self.sizes)
+        rows = np.repeat(np.arange(len(sets)), lengths)
         self.rows = rows[np.argsort(self.columns, kind="stable")]
         self.column_ends = np.cumsum(counts)
         self.column_sizes = counts
@@ -152,12 +136,12 @@ class Incidence:
         return np.flatnonzero((100 * shared >= percent * (size + self.sizes - shared)) & (shared > 0))
 
 
-def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect the documents just as all their links do.
 
     A row is computed only while its document is outside the largest group found so
     far; links within a group add nothing."""
-    incidence = Incidence(sets)
+    incidence = Incidence(sets, sizes)
     group, computed, links = np.arange(len(sets)), np.zeros(len(sets), bool), []
     while True:
         largest = np.bincount(group, minlength=1).argmax()
@@ -173,36 +157,31 @@ def spanning_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple
 
 
 def _tasks(members: DataFrame, chunk: int) -> DataFrame:
-    """Add ``tasks``: the keys of the tasks in which a document's block is multiplied.
+    """One row of ``members`` for each ``task`` in which its block is multiplied.
 
     Small blocks share tasks.  In a block of several chunks, a document goes to one
     task for each chunk, its own included."""
-    blocks = members.groupBy("component").agg((F.floor(F.sum("n_shingles") / chunk) + 1).cast("int").alias("chunks"))
-    bins = (members.agg(F.sum("n_shingles")).first()[0] or 0) // chunk + 1
+    length = F.sum(F.size("grams"))
+    blocks = members.groupBy("component").agg((F.floor(length / chunk) + 1).cast("int").alias("chunks"))
+    bins = (members.agg(length).first()[0] or 0) // chunk + 1
     shared = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(bins)).alias("block"),
                               F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
+    own = F.pmod(F.xxhash64("class"), F.col("chunks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.col("component").alias("block"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     return members.join(blocks, "component").select(
-        "doc_id", F.when(F.col("chunks") == 1, shared).otherwise(pairs).alias("tasks"))
-
+        "class", "n_shingles", "grams", F.explode(F.when(F.col("chunks") == 1, shared).otherwise(pairs)).alias("task"))
 
-def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Edges ``a`` and ``b`` between documents, enough to connect all that link."""
-    @F.arrow_udf("array<long>")
-    def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([ngrams(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
+def _links(tasks: DataFrame) -> DataFrame:
+    """Edges ``a`` and ``b`` between classes, enough to connect all that link."""
     def multiply(part: pa.Table) -> pa.Table:
-        ids = part["doc_id"].to_numpy()
-        found = spanning_links([x.values.to_numpy() for x in part["grams"]])
+        names = part["class"].to_numpy()
+        found = spanning_links([x.values.to_numpy() for x in part["grams"]], part["n_shingles"].to_numpy())
         ends = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
+        return pa.table({"a": names[ends[:, 0]], "b": names[ends[:, 1]]})
 
-    rows = docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "tasks", sets("text").alias("grams"))
-    return rows.select("doc_id", "grams", F.explode("tasks").alias("task")).groupBy("task") \
-        .applyInArrow(multiply, "a long, b long")
+    return tasks.groupBy("task").applyInArrow(multiply, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
@@ -213,19 +192,16 @@ def similar_documents(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     ``doc_id`` that links lead to, the document's own included; texts that are null
     or have no words link with nothing.
     """
-    found = written(signatures(docs), "signatures")
-    rows = found.where("slice is null").select("doc_id", "n_shingles", "class")
-    classes = written(rows.where("n_shingles > 0").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "classes")
-    blocks = candidate_blocks(docs, _total_counts(found)).select(F.col("node").alias("class"), "component")
-    members = written(classes.join(blocks, "class").drop("class"), "members")
-    linked = connected_components(_links(docs, _tasks(members, chunk)))
-    named = classes.join(linked.withColumnRenamed("node", "doc_id"), "doc_id").select("class", "component")
-    smallest = classes.select("class", "doc_id").join(named, "class", "left") \
-        .select("class", F.coalesce("component", "doc_id").alias("component"))
-    return rows.join(smallest, "class", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"))
+    rows = written(classify(docs), "classes")
+    sets = written(shared_ngrams(docs), "shared")
+    members = written(sets.join(candidate_blocks(sets), "class"), "members")
+    linked = connected_components(_links(_tasks(members, chunk)))
+    named = rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least")) \
+        .join(linked.withColumnRenamed("node", "class"), "class", "left") \
+        .select("class", "least", F.coalesce("component", "class").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
+    return rows.join(named.join(smallest, "component").select("class", "component_id"), "class", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:

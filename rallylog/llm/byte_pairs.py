@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
-from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from rallylog.llm.corpus import small_batches, table
 # numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 600_000
 CACHED_PAIRS = 1 << 18
 TOGETHER = 1 << 20
 NEVER = 1 << 31
@@ -41,7 +43,9 @@ class Vocabulary:
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(token): int(rank)
                       for token, rank in map(bytes.split, rank_file.splitlines()) if token}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.tokens[rank] = token
         # Every ending of a token, with the token's rank where it is complete.
         self.endings = {token[start:]: -1 for token in self.ranks for start in range(1, len(token))}
         self.endings.update(self.ranks)
@@ -71,19 +75,25 @@ class Vocabulary:
             piece = text.encode()
             whole = self.ranks.get(piece)
             if whole is None:
-                shared = len(commonprefix((prefix.piece, piece)))
+                shared = 0
+                for old, new in zip(prefix.piece, piece):
+                    if old != new:
+                        break
+                    shared += 1
                 prefix.edit(shared, len(prefix.piece), piece[shared:])
             self.coded[text] = array("i", prefix.ids() if whole is None else [whole]).tobytes()
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Token ids of whole texts, each as packed 32-bit integers."""
         for some in by_size(texts):
-            split = list(map(SPLITTER.findall, some))
+            divided = list(map(split, some))
             if len(self.coded) > CACHED_PIECES:
                 self.coded.clear()
-            self.learn(set(chain.from_iterable(split)).difference(self.coded))
-            for pieces in split:
-                yield b"".join(map(self.coded.__getitem__, pieces))
+            found = set(chain.from_iterable(divided))
+            self.learn(found.difference(self.coded))
+            coded = {piece: self.coded[piece] for piece in found}
+            for pieces in divided:
+                yield b"".join(map(coded.__getitem__, pieces))
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that token ids stand for."""
@@ -128,6 +138,27 @@ class PrefixEncoding:
 
 
 SPLITTER = regex.compile(SPLIT_PATTERN)
+# The same pattern for texts in Latin letters, with its classes spelled out for
+# the faster standard module.
+BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+
+
+def _latin_splitter() -> re.Pattern:
+    kinds = {kind: "".join(re.escape(c) for c in map(chr, range(0x250)) if regex.match(kind, c))
+             for kind in (r"\p{L}", r"\p{N}", r"\s")}
+    pattern = SPLIT_PATTERN.replace(r"\S", "[^" + kinds[r"\s"] + "]")
+    pattern = pattern.replace(r"[^\s\p{L}\p{N}]", "[^" + "".join(kinds.values()) + "]")
+    for kind, signs in kinds.items():
+        pattern = pattern.replace(kind, f"[{signs}]")
+    return re.compile(pattern)
+
+
+LATIN_SPLITTER = _latin_splitter()
+
+
+def split(text: str) -> list[str]:
+    """The pieces that are encoded separately."""
+    return (SPLITTER if BEYOND_LATIN.search(text) else LATIN_SPLITTER).findall(text)
 
 
 def by_size(texts: Iterable[str]) -> Iterator[list[str]]:
@@ -178,9 +209,9 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that each list of token ids stands for; null gives none."""
     @F.arrow_udf("binary")
     def run(lists: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(rank_file)
-        return pa.array([vocabulary.decode(x.values.to_pylist() if x.is_valid else ())
-                         for x in lists], pa.binary())
+        tokens = pa.array(_vocabulary(rank_file).tokens, pa.binary()).take(lists.flatten())
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0), dtype=np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(np.append(np.int32(0), ends), tokens), b"")
 
     return run(ids)
 

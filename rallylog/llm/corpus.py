@@ -15,8 +15,8 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python in batches of 16 MB at most, to bound a task's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    """Hand texts to Python in batches of 4 MB at most, to bound a task's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ BUCKETS = 1 << 18
 REPEATED = crc32(b"a word twice in a row") % BUCKETS
 # An n-gram says something from so many labelled documents, and so many standard
 # deviations between the models; what it never shows in counts as a tenth.
-LEAST_DOCUMENTS, LEAST_DEVIATION, UNSEEN = 3, 3.0, 0.1
+LEAST_DOCUMENTS, LEAST_DEVIATION, UNSEEN = 5, 3.0, 0.1
 # About so many labelled documents are learnt from at most.
 MOST_LABELS = 200_000
 # Documents of a lower log importance aren't counted into the number drawn.

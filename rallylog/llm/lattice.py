@@ -21,23 +21,26 @@ import os
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rallylog.llm.corpus import small_batches, table, written
 
-ROUNDS = 3
+ROUNDS = 5
 # Counted words that a task keeps before it passes them on.
 COUNTED = 1 << 18
 # Most words whose scores go to every task; the others are joined.
 FREQUENT = 1 << 17
 # Words of one length that are scored together.
-TOGETHER = 1 << 13
+TOGETHER = 1 << 12
+# Words that a task gathers before it groups them by length.
+WAITING = 1 << 16
 # Weight of the vocabulary's own scores, in pieces.
 PRIOR = 1e3
 # Languages with scores of their own; all others share one set.
@@ -53,54 +56,64 @@ class Lattice:
     is a piece, so every word has a segmentation."""
 
     def __init__(self, pieces: Iterable[bytes]):
-        children: dict[int, int] = {}
+        children: dict[tuple[int, int], int] = {}
         ends = [-1]
         for number, piece in enumerate(pieces):
             state = 0
             for byte in piece:
-                key = state << 8 | byte
-                state = children.setdefault(key, len(ends))
+                state = children.setdefault((state, byte), len(ends))
                 if state == len(ends):
                     ends.append(-1)
             ends[state] = number
-        self.keys = np.array(sorted(children), np.int64)
-        self.children = np.array([children[key] for key in self.keys.tolist()], np.int64)
-        self.ends = np.array(ends)
-
-    def edges(self, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        self.ends = np.array(ends, np.int32)
+        # The first byte always leads on; for later ones, a row for each state has
+        # a place for each byte that occurs there, and one for all others.
+        self.first = np.array([children[0, byte] for byte in range(256)], np.int32)
+        later = sorted({byte for state, byte in children if state})
+        self.places = np.full(256, len(later), np.int32)
+        self.places[later] = np.arange(len(later))
+        self.later = np.zeros((len(ends), len(later) + 1), np.int32)
+        states, used = np.array([key for key in children if key[0]], np.int64).reshape(-1, 2).T
+        self.later[states, self.places[used]] = [child for key, child in children.items() if key[0]]
+
+    def edges(self, words: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """Start, end, rows and pieces of all places where pieces stand in words of one length."""
+        found, places = [], self.places[words]
         for start in range(words.shape[1]):
-            rows, state = np.arange(len(words)), np.zeros(len(words), np.int64)
+            rows, state = np.arange(len(words)), self.first[words[:, start]]
             for end in range(start + 1, words.shape[1] + 1):
-                key = state << 8 | words[rows, end - 1]
-                place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                found = self.keys[place] == key
-                rows, state = rows[found], self.children[place[found]]
+                piece = self.ends[state]
+                whole = piece >= 0
+                found.append((start, end, rows[whole], piece[whole]))
+                if end == words.shape[1]:
+                    break
+                state = self.later[state, places[rows, end]]
+                rows, state = rows[state > 0], state[state > 0]
                 if not len(rows):
                     break
-                piece = self.ends[state]
-                yield start, end, rows[piece >= 0], piece[piece >= 0]
+        return found
 
-    def forward(self, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Log probability of every prefix (rows) of each word (columns)."""
-        total = np.full((words.shape[1] + 1, len(words)), -np.inf)
+    def forward(self, words: np.ndarray, scores: np.ndarray, edges: list | None = None) -> np.ndarray:
+        """Log probability of every prefix of each word, by length, word and set of scores."""
+        total = np.full((words.shape[1] + 1, len(words), scores.shape[1]), -np.inf)
         total[0] = 0
-        for start, end, rows, piece in self.edges(words):
+        for start, end, rows, piece in self.edges(words) if edges is None else edges:
             total[end, rows] = np.logaddexp(total[end, rows], total[start, rows] + scores[piece])
         return total
 
-    def shares(self, words: np.ndarray, counts: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in words that occur ``counts`` times."""
-        before, edges = self.forward(words, scores), list(self.edges(words))
+    def shares(self, words: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in these words, by one set of scores."""
+        edges = self.edges(words)
+        before = self.forward(words, scores[:, None], edges)[..., 0]
         after = np.full_like(before, -np.inf)
         after[-1] = 0
-        expected = np.zeros(len(scores))
+        pieces, expected = [np.empty(0, np.int32)], [np.empty(0)]
         for start, end, rows, piece in reversed(edges):
             rest = scores[piece] + after[end, rows]
             after[start, rows] = np.logaddexp(after[start, rows], rest)
-            expected += np.bincount(piece, counts[rows] * np.exp(before[start, rows] + rest - before[-1, rows]),
-                                    len(scores))
-        return expected
+            pieces.append(piece)
+            expected.append(np.exp(before[start, rows] + rest - before[-1, rows]))
+        return np.bincount(np.concatenate(pieces), np.concatenate(expected), len(scores))
 
 
 def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -177,13 +190,16 @@ def adapt(words: DataFrame, languages: int, pieces: list[bytes], start: np.ndarr
     def expected(scores: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(scores)
-            for batch in batches:
-                words = batch["word"].cast(pa.binary()).to_pylist()
+            waiting: list[list[bytes]] = [[] for _ in scores]
+            for batch in chain(batches, [None]):
                 for language, own in enumerate(scores):
-                    counts = batch[f"count_{language}"].to_numpy()
-                    used = [word for word, count in zip(words, counts) if count]
-                    for rows, same in by_length(used):
-                        total[language] += _lattice(names).shares(same, np.ones(len(rows)), own)
+                    if batch is not None:
+                        used = batch["word"].filter(pc.greater(batch[f"count_{language}"], 0))
+                        waiting[language] += used.cast(pa.binary()).to_pylist()
+                    if batch is None or len(waiting[language]) > WAITING:
+                        for _, same in by_length(waiting[language]):
+                            total[language] += _lattice(names).shares(same, own)
+                        waiting[language].clear()
             language, piece = np.nonzero(total)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(language), pa.array(piece), pa.array(total[language, piece])], ["language", "piece", "n"])
@@ -209,12 +225,12 @@ def score_words(words: DataFrame, pieces: list[bytes], scores: np.ndarray, total
     @F.arrow_udf("array<double>")
     def run(column: pa.Array, *counts: pa.Array) -> pa.Array:
         found = np.zeros((len(column), len(scores)))
+        seen = np.stack([count.to_numpy() for count in counts], axis=1)
         for rows, same in by_length(column.cast(pa.binary()).to_pylist()):
-            for language in languages:
-                spelt = _lattice(names).forward(same, scores[language])[-1]
-                seen = np.maximum(counts[language].to_numpy()[rows] - DISCOUNT, 0) / (totals[language] + 1)
-                with np.errstate(divide="ignore"):
-                    found[rows, language] = np.logaddexp(np.log(seen), np.log(rest[language]) + spelt)
+            spelt = _lattice(names).forward(same, scores.T)[-1]
+            with np.errstate(divide="ignore"):
+                known = np.log(np.maximum(seen[rows] - DISCOUNT, 0) / (totals + 1))
+            found[rows] = np.logaddexp(known, np.log(rest) + spelt)
         offsets = np.arange(len(column) + 1, dtype=np.int32) * len(scores)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel() / math.log(10)))
 

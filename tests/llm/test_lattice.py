@@ -29,11 +29,12 @@ def every_way(word: bytes, pieces: dict[bytes, float]):
 def test_forward_and_shares_equal_enumeration():
     rng = random.Random(1)
     pieces = {bytes(p, "ascii"): rng.random() for p in (" ", "a", "b", "c", " a", "ab", "ba", "bc", "abc", " ab", "aa")}
+    pieces |= {bytes([byte]): 1e-9 for byte in range(256) if bytes([byte]) not in pieces}
     names, scores = list(pieces), np.log(list(pieces.values()))
     words = [bytes(rng.choice(b"abc") for _ in range(rng.randint(1, 7))) for _ in range(40)]
     net = lattice.Lattice(names)
     for rows, same in lattice.by_length(words):
-        total, counts = net.forward(same, scores)[-1], np.full(len(rows), 3)
+        total = net.forward(same, scores[:, None])[-1, :, 0]
         expected = np.zeros(len(names))
         for place, row in enumerate(rows):
             ways = [(way, math.prod(pieces[p] for p in way)) for way in every_way(b" " + words[row], pieces)]
@@ -41,8 +42,8 @@ def test_forward_and_shares_equal_enumeration():
             assert math.isclose(total[place], math.log(whole))
             for way, weight in ways:
                 for piece in way:
-                    expected[names.index(piece)] += 3 * weight / whole
-        assert np.allclose(net.shares(same, counts, scores), expected)
+                    expected[names.index(piece)] += weight / whole
+        assert np.allclose(net.shares(same, scores), expected)
 
 
 def plain_counts(docs, training):

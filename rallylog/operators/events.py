@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylog.functions import codes
-from rallylog.operators.ordered import BLOCK, latest_per_key, ordered_scan
+from rallylog.operators.ordered import latest_per_key, ordered_scan
 from rallylog.schemas import BODY_COLUMNS, EVENT_COLUMNS, LINEUP
 
 KEY = ["match_id"]
@@ -131,7 +131,3 @@ def validate_events(latest: DataFrame) -> DataFrame:
         F.when(unfillable, F.lit("unfillable")),
         F.when(F.col("n_anywhere") != F.col("n_start"), F.lit("bad_terminator")))
     return (per_match.select("match_id", F.explode(F.array_compact(reasons)).alias("reason")))
-
-
-def drop_block(df: DataFrame) -> DataFrame:
-    return df.drop(BLOCK)

@@ -33,12 +33,14 @@ def block_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BLOCK_ROWS_CONF, str(DEFAULT_BLOCK_ROWS)))
 
 
-def add_block(df: DataFrame, order: str, rows: int | None = None) -> DataFrame:
-    """Tag each row with its block number; keeps an existing tag."""
-    if BLOCK in df.columns:
-        return df
-    rows = rows or block_rows(df)
-    return df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(rows)))
+def add_block(df: DataFrame, keys: Sequence[str], order: str, rows: int | None = None) -> DataFrame:
+    """Tag each row with its block number; keeps an existing tag.
+
+    Keys and order are never null in the landed tables.  Saying so here gives the
+    rows and their block summary the same plan, so Spark reads and shuffles once."""
+    if BLOCK not in df.columns:
+        df = df.withColumn(BLOCK, F.floor(F.col(order) / F.lit(rows or block_rows(df))))
+    return df.dropna(subset=[*keys, BLOCK])
 
 
 def _q(name: str) -> str:
@@ -61,7 +63,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, version: str,
     result is partitioned by ``(keys, block)`` and sorted by ``order`` inside,
     which later scans reuse without another shuffle.
     """
-    b = add_block(df, order, rows)
+    b = add_block(df, keys, order, rows)
     w = Window.partitionBy(*keys, BLOCK).orderBy(F.col(order), F.col(version).desc())
     prev = F.lag(order).over(w)
     return (b.withColumn("_prev_order", prev)
@@ -103,7 +105,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: str, *,
     before, totals = dict(before or {}), dict(totals or {})
     prev, after = dict(prev or {}), dict(after or {})
     keys = list(keys)
-    b = add_block(df, order, rows)
+    b = add_block(df, keys, order, rows)
     parts = keys + [BLOCK]
     w = Window.partitionBy(*parts).orderBy(order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,7 +20,7 @@ TEAM_RALLY = ["match_id", "team", "rally"]
 def _own(prefix_pattern: str) -> Column:
     """The code starts with this team's prefix followed by ``prefix_pattern``."""
     return (F.substring(F.col("code"), 1, 1) == F.col("prefix")) & F.coalesce(
-        F.substring(F.col("code"), 2, 1000).rlike("^" + prefix_pattern), F.lit(False))
+        F.substr(F.col("code"), F.lit(2)).rlike("^" + prefix_pattern), F.lit(False))
 
 
 def own_rotation_code() -> Column:

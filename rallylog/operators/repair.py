@@ -82,7 +82,7 @@ def _team_rewrite(team: str, replace_all: bool) -> tuple[Column, Column, Column]
     is_set = (codes.matches(code, codes.SET) & (F.substring(code, 1, 1) == p)
               & (F.substring(code, 2, 2) == old2) & c("old_setter").isNotNull())
     set_code = (F.replace(code, old2, new2) if replace_all
-                else F.concat(F.lit(p), new2, F.substring(code, 4, 1 << 20)))
+                else F.concat(F.lit(p), new2, F.substr(code, F.lit(4))))
     kind = (F.when(seq == c("anchor_seq"), F.lit("rotation"))
              .when(seq == c("assign_seq"), F.lit("assignment"))
              .when(is_set & c("new_setter").isNotNull(), F.lit("set_code")))

@@ -33,9 +33,11 @@ def candidate_pairs(sigs: DataFrame, key: str = "path", rows_per_band: int = ROW
                     bins: int = BINS) -> DataFrame:
     """Distinct (a, b) with a < b whose signatures agree on at least one whole band."""
     n_bands = bins // rows_per_band
-    banded = sigs.select(key, F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(n_bands - 1)),
-        lambda b: F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band)))).alias("band", "bh"))
+    # A band without any element says nothing about a set, so it makes no candidates.
+    bands = F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)),
+                        lambda b: F.slice(F.col("sig"), b * rows_per_band + 1, rows_per_band))
+    banded = sigs.select(key, F.posexplode(bands).alias("band", "part")) \
+        .where(F.exists("part", lambda h: h.isNotNull())).select(key, "band", F.xxhash64("part").alias("bh"))
     a = banded.select(F.col(key).alias("a"), "band", "bh")
     b = banded.select(F.col(key).alias("b"), "band", "bh")
     return a.join(b, ["band", "bh"]).filter(F.col("a") < F.col("b")).select("a", "b").distinct()

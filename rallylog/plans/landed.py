@@ -9,6 +9,8 @@ return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from rallylog.operators import repair as rp
 from rallylog.operators import setters as st
 from rallylog.plans import repair as job
 from rallylog.schemas import EVENTS, EVENT_COLUMNS, LINEUP
-from rallylog.session import fresh_folder
+from rallylog.session import fresh_folder, materialize
 from rallylog.sources import files as fs
 from rallylog.sources import sinks
 from rallylog.sources import tables as tb
@@ -30,21 +32,23 @@ def _latest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_event_reloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated events: the current version of each (match_id, seq), written by
-    match.  Re-merging the output with any part of the input changes nothing."""
-    curated = _latest(spark, tables_dir).select(*EVENT_COLUMNS)
+    """Curated events: the current version of each (match_id, seq), merged into a
+    table that lasts.  Merging any part of the input again changes nothing."""
     path = fresh_folder(spark, "curated_events")
-    sinks.write_by_match(curated, path)
-    return sinks.read_by_match(spark, path, EVENTS)
+    merge_events(tb.scout_events(spark, tables_dir), path)
+    return sinks.current_rows(spark, path, EVENTS)
 
 
-def merge_into(curated: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-    """Upsert landed rows into a curated events table: per (match_id, seq) the
-    row with the greatest ``loaded_at`` wins; exact repeats count once."""
-    both = arrivals.select(*EVENT_COLUMNS)
-    if curated is not None:
-        both = curated.select(*EVENT_COLUMNS).unionByName(both)
-    return ev.latest_events(both).select(*EVENT_COLUMNS)
+def merge_events(arrivals: DataFrame, curated_path: str) -> DataFrame:
+    """Merge landed event rows into the curated table at a path; returns the merged
+    rows of the matches that they touch.
+
+    Per (match_id, seq), the row with the greatest ``loaded_at`` stays."""
+    touched = arrivals.select("match_id").distinct()
+    current = sinks.current_rows(arrivals.sparkSession, curated_path, EVENTS, touched)
+    merged = materialize(ev.latest_events(current.unionByName(arrivals.select(*EVENT_COLUMNS))).select(*EVENT_COLUMNS))
+    sinks.replace_matches(merged, touched, curated_path)
+    return merged
 
 
 def clean_scout_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,11 +190,7 @@ def apply_rotation_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rewrite_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes rewritten by repairs: anchors, assignments and set codes."""
-    r = _repair(spark, tables_dir)
-    changed = r.changes.filter(F.col("column") == "code")
-    kinds = r.events.select("match_id", "seq", "rewrite")
-    return changed.join(kinds, ["match_id", "seq"]).select(
-        "match_id", "seq", "rewrite", F.col("before").alias("code_before"), F.col("after").alias("code"))
+    return _repair(spark, tables_dir).codes
 
 
 def build_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,9 +212,17 @@ def list_repair_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_scout_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Repaired events of every accepted match (the audit, rejects and changes
-    are the other outputs of :func:`rallylog.plans.repair.repair_tables`)."""
-    return _repair(spark, tables_dir).events.select(*EVENT_COLUMNS)
+    """The whole repair: repaired events, change log, rejected matches and changed values.
+
+    Each is written as a table of its own.  The result shows all four: ``output`` names
+    the table, and ``row`` holds one of its rows as JSON."""
+    repair, root = _repair(spark, tables_dir), fresh_folder(spark, "repair")
+    outputs = []
+    for name in ("events", "audit", "rejects", "changes"):
+        sinks.write_table(getattr(repair, name), f"{root}/{name}")
+        table = spark.read.parquet(f"{root}/{name}")
+        outputs.append(table.select(F.lit(name).alias("output"), "match_id", F.to_json(F.struct("*")).alias("row")))
+    return reduce(DataFrame.unionByName, outputs)
 
 
 def select_setters(spark: SparkSession, tables_dir: str) -> DataFrame:

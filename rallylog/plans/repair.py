@@ -17,6 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rallylog.operators import events as ev
 from rallylog.operators import plan as pl
@@ -60,6 +61,7 @@ class RepairResult:
     audit: DataFrame     # ordered change log of accepted matches
     rejects: DataFrame   # (match_id, reason) of matches left as they are
     changes: DataFrame   # (match_id, seq, column, before, after)
+    codes: DataFrame     # (match_id, seq, rewrite, code_before, code) of rewritten codes
 
 
 def reject_matches(latest: DataFrame, plan: DataFrame, file_rejects: DataFrame | None = None) -> DataFrame:
@@ -83,13 +85,16 @@ def repair_tables(events: DataFrame, roster: DataFrame, file_rejects: DataFrame
     rejects = reject_matches(p.latest, plan, file_rejects)
     rejected = rejects.select("match_id").distinct()
     repaired = rp.apply_repairs(p.located, plan, replace_all=replace_all)
-    accepted = repaired.join(rejected, "match_id", "left_anti")
+    # Every output below reads these rows, so they are worked out once.
+    accepted = materialize(repaired.join(rejected, "match_id", "left_anti").select(
+        *EVENT_COLUMNS, "rally", "rewrite", "rewrite_team", "code_before", "home_rot_before", "guest_rot_before"))
     audit = rp.build_audit(st.label_setters(p.setters), ev.count_rallies(p.latest), plan,
                            st.player_names(roster), accepted)
     audit = rp.order_audit(audit.join(rejected, "match_id", "left_anti"))
     changes = rp.list_changes(accepted)
-    return RepairResult(plan=plan, events=accepted.select(*EVENT_COLUMNS, "rewrite"),
-                        audit=audit, rejects=rejects, changes=changes)
+    codes = accepted.filter(F.col("rewrite").isNotNull() & ~F.col("code_before").eqNullSafe(F.col("code")))
+    return RepairResult(plan=plan, events=accepted.select(*EVENT_COLUMNS), audit=audit, rejects=rejects,
+                        changes=changes, codes=codes.select("match_id", "seq", "rewrite", "code_before", "code"))
 
 
 def wrong_rotations(plan: DataFrame) -> DataFrame:
@@ -98,9 +103,5 @@ def wrong_rotations(plan: DataFrame) -> DataFrame:
                                    "new_setter", "serve_seq", "start_seq", "end_seq", "carried")
 
 
-def accepted_only(df: DataFrame, rejects: DataFrame) -> DataFrame:
-    return df.join(rejects.select("match_id").distinct(), "match_id", "left_anti")
-
-
 __all__ = ["Prepared", "RepairResult", "prepare", "repair_tables", "reject_matches",
-           "wrong_rotations", "accepted_only"]
+           "wrong_rotations"]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rallylog.operators import plan as pl
 from rallylog.operators import similarity as sim
 from rallylog.plans import repair as job
 from rallylog.schemas import BODY_COLUMNS, BODY_FIELDS, ROSTER, ROSTER_COLUMNS
@@ -33,15 +34,6 @@ def split_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fs.split_sections(fs.chosen_files(tb.scout_files(spark, tables_dir), need_body=False))
 
 
-def ingest_files(files: DataFrame, events_path: str, rosters_path: str, skipped_path: str) -> None:
-    """Load chosen files into an event table and a roster table (both written
-    by match), and list every skipped file with its reason."""
-    chosen = materialize(fs.chosen_files(files))
-    sinks.write_by_match(fs.parse_body(chosen), events_path)
-    sinks.write_by_match(fs.parse_rosters(chosen), rosters_path)
-    sinks.write_table(fs.quarantine_reasons(files), skipped_path)
-
-
 def ingest_scout_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed body rows of every valid chosen file, written by match (skipped
     files are listed beside them)."""
@@ -110,13 +102,17 @@ def near_duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class FileRepair:
     lines: DataFrame     # corrected file lines (match_id, line_no, line)
-    audit: DataFrame
-    rejects: DataFrame
+    audit: DataFrame     # ordered change log of repaired matches
+    rejects: DataFrame   # (match_id, reason) of matches that can't be repaired
+    plan: DataFrame      # status of every team rally
 
 
-def repair_files(files: DataFrame, replace_all: bool = False) -> FileRepair:
+def repair_files(files: DataFrame, replace_all: bool = False, encoding: str | None = None) -> FileRepair:
     """Repair every chosen file: parse, repair, re-render; unusable files and
-    unrepairable matches are rejected with their reasons."""
+    unrepairable matches are rejected with their reasons.  Files are UTF-8 unless
+    another ``encoding`` is given."""
+    if encoding:
+        files = fs.as_utf8(files, encoding)
     chosen = materialize(fs.chosen_files(files))
     body = fs.parse_body(chosen)
     stamped = chosen.select("match_id", F.col("modification_time").alias("loaded_at"))
@@ -126,15 +122,64 @@ def repair_files(files: DataFrame, replace_all: bool = False) -> FileRepair:
     result = job.repair_tables(events, fs.parse_rosters(chosen).select(*ROSTER_COLUMNS), file_rejects)
     repaired_body = result.events.select("match_id", "seq", *BODY_COLUMNS)
     kept = chosen.join(result.rejects.select("match_id").distinct(), "match_id", "left_anti")
-    return FileRepair(fs.normalized_lines(kept, repaired_body), result.audit, result.rejects)
+    return FileRepair(fs.normalized_lines(kept, repaired_body), result.audit, result.rejects, result.plan)
+
+
+# Why a file fails, the first that holds; errors of the repair plan count as one.
+FAILURES = ["bad_encoding", "no_body", "bad_row", "unfillable", "bad_terminator", "bad_plan"]
+
+
+def first_failure(rejects: DataFrame) -> DataFrame:
+    """``match_id`` and the first ``reason`` of each rejected match."""
+    reason = F.when(F.col("reason").startswith("err_"), "bad_plan").otherwise(F.col("reason"))
+    place = F.array_position(F.lit(FAILURES), reason)
+    return rejects.groupBy("match_id").agg(F.min_by(reason, place).alias("reason"))
+
+
+def file_outcomes(files: DataFrame) -> DataFrame:
+    """What becomes of each uploaded file, judged alone: ``path``, ``status``, ``reason``, ``n_repairs``.
+
+    Files of another name are refused; the others are repaired, or fail for the
+    first reason that holds."""
+    # A name made from the whole path makes every upload a match of its own.
+    own = files.filter(fs.is_match_file()).withColumn("path", F.concat(F.hex("path"), F.lit(fs.EXTENSION)))
+    result = repair_files(own)
+    failed = first_failure(result.rejects)
+    counts = pl.repairs(result.plan).groupBy("match_id").agg(F.count("*").alias("n"))
+    judged = files.select("path", fs.is_match_file().alias("named"), F.hex("path").alias("match_id")) \
+        .join(failed, "match_id", "left").join(counts, "match_id", "left")
+    status = F.when(~F.col("named"), "refused").when(F.col("reason").isNotNull(), "failed").otherwise("repaired")
+    return judged.select("path", status.alias("status"), "reason",
+                         F.when(status == "repaired", F.coalesce("n", F.lit(0))).cast("long").alias("n_repairs"))
+
+
+def file_repair_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tells every club what became of its uploaded files, and why."""
+    return file_outcomes(tb.match_uploads(spark, tables_dir))
+
+
+def _publish(result: FileRepair, out: str) -> DataFrame:
+    """Write corrected files, the change log and the failures; returns the lines."""
+    lines = materialize(result.lines)
+    fs.write_match_files(lines, f"{out}/files")
+    sinks.write_table(result.audit, f"{out}/audit")
+    sinks.write_table(result.rejects, f"{out}/rejects")
+    return lines
+
+
+def repair_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corrected file of every match whose newest club upload can be repaired."""
+    return _publish(repair_files(tb.match_uploads(spark, tables_dir)), fresh_folder(spark, "club_files"))
+
+
+def repair_latin1_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corrected files of matches whose newest club upload isn't UTF-8, read as ISO-8859-1."""
+    newest = fs.newest_uploads(tb.match_uploads(spark, tables_dir))
+    other = newest.filter(fs.decode("content").isNull())
+    return _publish(repair_files(other, encoding="ISO-8859-1"), fresh_folder(spark, "latin1_files"))
 
 
 def repair_match_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch repair of uploaded files: corrected files, audit and rejects are
     written; the corrected lines are returned."""
-    out = fresh_folder(spark, "repaired_files")
-    r = repair_files(tb.scout_files(spark, tables_dir))
-    fs.write_match_files(r.lines, f"{out}/files")
-    sinks.write_table(r.audit, f"{out}/audit")
-    sinks.write_table(r.rejects, f"{out}/rejects")
-    return r.lines
+    return _publish(repair_files(tb.scout_files(spark, tables_dir)), fresh_folder(spark, "repaired_files"))

@@ -34,14 +34,16 @@ def build_session(master: str | None = None, app_name: str = "rallylog",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint dir.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only when the session has none (a local run) is a fresh temporary folder
-    created and registered as the checkpoint dir.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``, and a
+    session without one is an error, since executors don't share local folders.  In
+    a local run, a fresh temporary folder becomes the checkpoint dir.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="rallylog-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

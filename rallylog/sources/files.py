@@ -76,17 +76,25 @@ def file_lines(text_col: Column) -> Column:
     return F.transform(pieces, lambda x: text.strip_line(x))
 
 
-def latest_uploads(scanned: DataFrame) -> DataFrame:
-    """The upload of each match id with the latest modification time (ties: greatest path)."""
-    newest = F.max_by(F.struct(*scanned.columns), F.struct("modification_time", "path"))
-    return scanned.groupBy("match_id").agg(newest.alias("f")).select("f.*")
+def newest_uploads(files: DataFrame) -> DataFrame:
+    """The '.dvw' upload of each match id with the latest modification time (ties: greatest path).
+
+    The choice is made on names and times alone; contents aren't grouped."""
+    newest = files.filter(is_match_file()).groupBy(match_id_of().alias("_match")).agg(
+        F.max(F.struct("modification_time", "path")).alias("_newest"))
+    return files.join(newest.select(F.col("_newest.path").alias("path")), "path", "left_semi")
+
+
+def as_utf8(files: DataFrame, encoding: str) -> DataFrame:
+    """The same files with their contents read in another encoding, such as ISO-8859-1."""
+    return files.withColumn("content", F.encode(F.decode("content", encoding), "UTF-8"))
 
 
 def chosen_files(files: DataFrame, need_body: bool = True) -> DataFrame:
     """The file chosen for each match: newest upload, valid UTF-8 and (when
     ``need_body``) holding a '[3SCOUT]' line.  Adds ``lines`` (stripped) and
     ``marker`` (1-based position of the first '[3SCOUT]' line, 0 if none)."""
-    chosen = latest_uploads(scan_match_files(files)).filter(F.col("valid"))
+    chosen = scan_match_files(newest_uploads(files)).filter(F.col("valid"))
     chosen = chosen.withColumn("lines", file_lines(F.col("text")))
     chosen = chosen.withColumn("marker", F.array_position(F.col("lines"), BODY_MARKER).cast("int"))
     return chosen.filter(F.col("marker") > 0) if need_body else chosen
@@ -197,9 +205,7 @@ def quarantine_reasons(files: DataFrame) -> DataFrame:
 
 def file_rejects(files: DataFrame) -> DataFrame:
     """Match-level rejects from files: matches whose chosen upload is unusable."""
-    q = quarantine_reasons(files).filter(F.col("reason").isin("bad_encoding", "no_body"))
-    chosen = latest_uploads(scan_match_files(files)).select("path")
-    return q.join(chosen, "path", "left_semi").select("match_id", "reason")
+    return quarantine_reasons(newest_uploads(files)).select("match_id", "reason")
 
 
 def latest_match_uploads(files: DataFrame) -> DataFrame:

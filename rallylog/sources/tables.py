@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["competitions", "teams", "match_catalog", "roster_players", "scout_events", "scout_files"]
+TABLES = ["competitions", "teams", "match_catalog", "roster_players", "scout_events", "scout_files",
+          "match_uploads"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,7 @@ def match_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scout_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scout_files")
+
+
+def match_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "match_uploads")

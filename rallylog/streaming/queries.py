@@ -31,14 +31,14 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_dedupe")
     _done(jobs.dedupe_events(jobs.event_stream(spark, tables_dir, EVENTS_FILE), f"{root}/curated",
                              f"{root}/checkpoint"))
-    return sinks.read_by_match(spark, f"{root}/curated", EVENTS)
+    return sinks.current_rows(spark, f"{root}/curated", EVENTS)
 
 
 def stream_rally_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_rallies")
     _done(jobs.rally_counts(jobs.event_stream(spark, tables_dir, EVENTS_FILE), f"{root}/state",
                             f"{root}/counts", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/counts").select("match_id", "n_rallies")
+    return sinks.current_rows(spark, f"{root}/counts", jobs.COUNTS)
 
 
 def stream_loads_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,26 +64,38 @@ def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_incoming_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corrected file lines published by the incoming-file repair stream."""
+    """The outcome of every match after repairing the uploads as a stream; corrected
+    files and change logs are published beside it."""
     root = fresh_folder(spark, "stream_repair")
     _done(jobs.repair_incoming(jobs.file_stream(spark, tables_dir, FILES_FILE), f"{root}/out",
                                f"{root}/checkpoint"))
-    return _published(spark, f"{root}/out")
+    return sinks.current_rows(spark, f"{root}/out/outcomes", jobs.OUTCOMES)
 
 
-def resume_repair_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the repair stream, stop it, restart it on the same checkpoint: the
-    restart finds nothing new and the published outputs stay as they were."""
+def _repair_in_parts(spark: SparkSession, files: DataFrame, parts: int = 2) -> str:
+    """Let files arrive in parts, stopping the repair stream after each and restarting it
+    for the next; returns the folder of its outputs."""
     root = fresh_folder(spark, "stream_resume")
-    for _ in range(2):
-        _done(jobs.repair_incoming(jobs.file_stream(spark, tables_dir, FILES_FILE), f"{root}/out",
+    for part in range(parts):
+        files.where(F.pmod(F.xxhash64("path"), F.lit(parts)) == part).write.mode("append").parquet(f"{root}/landed")
+        _done(jobs.repair_incoming(jobs.file_stream(spark, f"{root}/landed", "*.parquet"), f"{root}/out",
                                    f"{root}/checkpoint"))
-    return _published(spark, f"{root}/out")
+    return f"{root}/out"
+
+
+def resume_repair_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every match's outcome when the repair stream is stopped between arrivals and restarted."""
+    out = _repair_in_parts(spark, tb.scout_files(spark, tables_dir))
+    return sinks.current_rows(spark, f"{out}/outcomes", jobs.OUTCOMES)
+
+
+def stream_match_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current outcome for every match of the clubs' landing folder."""
+    out = _repair_in_parts(spark, tb.match_uploads(spark, tables_dir))
+    return sinks.current_rows(spark, f"{out}/outcomes", jobs.OUTCOMES)
 
 
-def _published(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        lines = spark.read.parquet(f"{out}/lines")
-    except Exception:
-        return spark.createDataFrame([], "match_id string, line_no int, line string")
-    return lines.select("match_id", F.col("line_no").cast("int"), "line")
+def stream_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current change log of every match repaired from the clubs' landing folder."""
+    out = _repair_in_parts(spark, tb.match_uploads(spark, tables_dir))
+    return sinks.current_rows(spark, f"{out}/audit", jobs.AUDIT)

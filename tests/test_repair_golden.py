@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from rallylog.plans import landed
 from rallylog.plans.repair import repair_tables, wrong_rotations
+from rallylog.schemas import EVENTS
 from tests import golden
 
 
@@ -75,3 +77,15 @@ def test_audit(spark):
     assignment = sorted((r.code, r.notes) for r in audit if r.kind == "assignment")
     assert assignment == [("*P12", "Changed setter assignment code from *P14 to *P12"),
                           ("aP3", "Changed setter assignment code from aP14 to aP3")]
+
+
+def test_scout_tables_return_every_output(spark, tmp_path):
+    # The golden match twice; the second copy lacks a rotation, which makes it unrepairable.
+    broken = [list(row) for row in golden.event_rows("m2")]
+    broken[3][EVENTS.fieldNames().index("home_rot")] = None
+    spark.createDataFrame([*golden.event_rows("m1"), *broken], EVENTS).write.parquet(f"{tmp_path}/scout_events.parquet")
+    golden.roster_df(spark, ("m1", "m2")).write.parquet(f"{tmp_path}/roster_players.parquet")
+    counts = {(r.output, r.match_id): r["count"] for r in
+              landed.repair_scout_tables(spark, str(tmp_path)).groupBy("output", "match_id").count().collect()}
+    assert counts.pop(("rejects", "m2")) >= 1
+    assert counts == {("events", "m1"): len(golden.event_rows("m1")), ("audit", "m1"): 18, ("changes", "m1"): 24}

@@ -7,11 +7,11 @@ than every event, and a long match never concentrates in one join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rallylog.functions import codes, text
-from rallylog.operators.ordered import ordered_scan
+from rallylog.operators.ordered import BLOCK, ordered_scan
 from rallylog.schemas import LINEUP_GUEST, LINEUP_HOME
 
 
@@ -162,29 +162,48 @@ def substitution_log(events: DataFrame) -> DataFrame:
                           codes.two_digits("code", 6).alias("jersey_out")))
 
 
-def detect_double_subs(events: DataFrame) -> DataFrame:
-    """Rows where a team's lineup differs from the previous row's in exactly two
-    positions three apart (1-4, 2-5, 3-6).  ``events`` are cleaned events."""
-    lineup_cols = LINEUP_HOME + LINEUP_GUEST
-    prev = ordered_scan(events.select("match_id", "seq", *lineup_cols), ["match_id"], "seq",
-                        prev={f"p_{c}": c for c in lineup_cols})
-    out = None
-    for team, cols in ((codes.HOME, LINEUP_HOME), (codes.GUEST, LINEUP_GUEST)):
-        cur = F.array(*[F.col(c) for c in cols])
-        old = F.array(*[F.col(f"p_{c}") for c in cols])
-        complete = ~F.exists(F.concat(cur, old), lambda x: x.isNull())
+def double_sub_rows(events: DataFrame) -> DataFrame:
+    """Double substitutions with the team's recorded rotations around them.
+
+    A double substitution is a row where a team's lineup differs from the previous
+    row's in exactly two positions three apart (1-4, 2-5, 3-6).  ``rot_before`` is the
+    rotation on the previous row, and ``served.rot`` that on the next serve; ``served``
+    is null if none follows.  ``events`` are cleaned events, best with their block tag."""
+    recorded = [*LINEUP_HOME, *LINEUP_GUEST, "home_rot", "guest_rot"]
+    serve = F.when(codes.matches("code", codes.SERVE), F.struct("home_rot", "guest_rot"))
+    rows = events.select("match_id", "seq", *recorded, serve.alias("_serve"), *({BLOCK} & {*events.columns}))
+    near = ordered_scan(rows, ["match_id"], "seq", prev={f"p_{c}": c for c in recorded},
+                        bfill={"_next_serve": "_serve"})
+
+    def side(team: str, cols: list[str], rot: str) -> Column:
+        cur, old = F.array(*cols), F.array(*(f"p_{c}" for c in cols))
         diff = F.filter(F.sequence(F.lit(1), F.lit(6)), lambda i: F.get(cur, i - 1) != F.get(old, i - 1))
-        side = (prev.withColumns({"_cur": cur, "_old": old, "_diff": diff})
-                    .filter(complete & (F.size("_diff") == 2)
-                            & (F.get(F.col("_diff"), 1) - F.get(F.col("_diff"), 0) == 3))
-                    .select("match_id", "seq", F.lit(team).alias("team"),
-                            F.get(F.col("_diff"), 0).alias("pos_a"), F.get(F.col("_diff"), 1).alias("pos_b"),
-                            F.get(F.col("_old"), F.get(F.col("_diff"), 0) - 1).alias("out_a"),
-                            F.get(F.col("_cur"), F.get(F.col("_diff"), 0) - 1).alias("in_a"),
-                            F.get(F.col("_old"), F.get(F.col("_diff"), 1) - 1).alias("out_b"),
-                            F.get(F.col("_cur"), F.get(F.col("_diff"), 1) - 1).alias("in_b")))
-        out = side if out is None else out.unionByName(side)
-    return out
+        a, b = F.get(diff, 0), F.get(diff, 1)
+        double = ~F.exists(F.concat(cur, old), lambda x: x.isNull()) & (F.size(diff) == 2) & (b - a == 3)
+        served = F.when(F.col("_next_serve").isNotNull(), F.struct(F.col(f"_next_serve.{rot}").alias("rot")))
+        return F.when(double, F.struct(
+            F.lit(team).alias("team"), a.alias("pos_a"), b.alias("pos_b"), F.get(old, a - 1).alias("out_a"),
+            F.get(cur, a - 1).alias("in_a"), F.get(old, b - 1).alias("out_b"), F.get(cur, b - 1).alias("in_b"),
+            F.col(f"p_{rot}").alias("rot_before"), served.alias("served")))
+
+    sides = F.array(side(codes.HOME, LINEUP_HOME, "home_rot"), side(codes.GUEST, LINEUP_GUEST, "guest_rot"))
+    return near.select("match_id", "seq", F.inline(F.array_compact(sides)))
+
+
+def detect_double_subs(events: DataFrame) -> DataFrame:
+    """Double substitutions: the two positions, and the players going out and coming in."""
+    return double_sub_rows(events).drop("rot_before", "served")
+
+
+def double_sub_convention_by_scout(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How each scout records rotations after double substitutions: kept as they were,
+    swapped to the opposite position, or otherwise."""
+    rows = double_sub_rows(events).where("served is not null").join(catalog.select("match_id", "scouted_by"), "match_id")
+    before, after = F.col("rot_before"), F.col("served.rot")
+    kept, swapped = (F.coalesce(x, F.lit(False)) for x in (before == after, F.abs(before - after) == 3))
+    return rows.groupBy("scouted_by").agg(
+        F.count("*").alias("double_subs"), F.count_if(kept).alias("kept"), F.count_if(swapped).alias("swapped"),
+        F.count_if(~kept & ~swapped).alias("other"))
 
 
 def double_subs_by_competition(doubles: DataFrame, matches: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -375,3 +394,42 @@ def top_serve_codes(events: DataFrame, catalog: DataFrame, k: int = 5) -> DataFr
     w = Window.partitionBy("competition_id").orderBy(F.col("n_serves").desc(), F.col("stem"))
     return (per_comp.withColumn("rank", F.row_number().over(w).cast("int"))
                     .filter(F.col("rank") <= k).select("competition_id", "rank", "stem", "n_serves"))
+
+
+def setter_credit_changes(events: DataFrame, rewritten: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Set codes that name each player before and after the repair, over catalogued matches.
+
+    ``events`` are repaired events, ``rewritten`` the codes that the repair changed."""
+    before = rewritten.select("match_id", "seq", "code_before", F.lit(True).alias("changed"))
+    both = events.select("match_id", "seq", "code").join(before, ["match_id", "seq"], "left").select(
+        "match_id", F.inline(F.array(
+            F.struct(F.lit(0).alias("after"), F.when(F.col("changed"), F.col("code_before")).otherwise(F.col("code"))
+                     .alias("code")),
+            F.struct(F.lit(1).alias("after"), F.col("code").alias("code")))))
+    named = codes.classify("code")
+    sets = both.select("match_id", "after", named["kind"].alias("kind"), named["code_team"].alias("side"),
+                       named["jersey"].alias("jersey")).where("kind = 'set'")
+    return (sets.groupBy("match_id", "side", "jersey").agg(F.count_if(F.col("after") == 0).alias("before"),
+                                                           F.count_if(F.col("after") == 1).alias("after"))
+                .join(_catalog_sides(catalog), ["match_id", "side"]).groupBy("team_id", "jersey")
+                .agg(F.sum("before").alias("sets_before"), F.sum("after").alias("sets_after")))
+
+
+def restore_missing_roles(roster: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every roster line without a role, with the role that the same player has most often.
+
+    A player is a team's jersey and last name.  When two roles tie, no line gives one or
+    the match isn't catalogued, the role stays null."""
+    name = F.lower(text.strip("last_name"))
+    lines = roster.distinct().withColumnRenamed("team", "side").join(_catalog_sides(catalog), ["match_id", "side"], "left")
+    player = ["team_id", "jersey", "name"]
+    given = lines.select("team_id", "jersey", name.alias("name"), "role").where("role is not null and team_id is not null")
+    counts = given.groupBy(*player, "role").agg(F.count("*").alias("n"))
+    # A player has a handful of roles at most.
+    best = counts.groupBy(*player).agg(F.sort_array(F.collect_list(F.struct("n", "role")), asc=False).alias("roles"))
+    first, second = F.get("roles", 0), F.get("roles", 1)
+    clear = best.where(second.isNull() | (first["n"] > second["n"])).select(
+        *player, first["role"].alias("restored"), first["n"].alias("n"))
+    return (lines.where("role is null").withColumn("name", name).join(clear, player, "left")
+                 .select("match_id", "line_no", F.col("side").alias("team"), "jersey", F.col("restored").alias("role"),
+                         F.coalesce("n", F.lit(0)).cast("long").alias("n_lines")))

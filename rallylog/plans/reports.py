@@ -77,12 +77,18 @@ def substitution_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_double_subs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sx.detect_double_subs(ev.clean_events(tb.scout_events(spark, tables_dir)))
+    return sx.detect_double_subs(ev.scan_events(_latest(spark, tables_dir)))
+
+
+def double_sub_convention_by_scout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which scouts keep the old rotation after a double substitution, and which swap it."""
+    return sx.double_sub_convention_by_scout(ev.scan_events(_latest(spark, tables_dir)),
+                                             tb.match_catalog(spark, tables_dir))
 
 
 def double_subs_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = tb.scout_events(spark, tables_dir)
-    doubles = sx.detect_double_subs(ev.clean_events(events))
+    doubles = sx.detect_double_subs(ev.scan_events(ev.latest_events(events)))
     matches = events.select("match_id").distinct()
     return sx.double_subs_by_competition(doubles, matches, tb.match_catalog(spark, tables_dir))
 
@@ -137,3 +143,14 @@ def rally_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_serve_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sx.top_serve_codes(_latest(spark, tables_dir), tb.match_catalog(spark, tables_dir))
+
+
+def setter_credit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets credited to each player before and after the repair."""
+    repair = job.repair_tables(tb.scout_events(spark, tables_dir), tb.roster_players(spark, tables_dir))
+    return sx.setter_credit_changes(repair.events, repair.codes, tb.match_catalog(spark, tables_dir))
+
+
+def restore_missing_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roles that rosters leave out, from the player's lines in the team's other rosters."""
+    return sx.restore_missing_roles(tb.roster_players(spark, tables_dir), tb.match_catalog(spark, tables_dir))

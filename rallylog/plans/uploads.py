@@ -183,3 +183,8 @@ def repair_match_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch repair of uploaded files: corrected files, audit and rejects are
     written; the corrected lines are returned."""
     return _publish(repair_files(tb.scout_files(spark, tables_dir)), fresh_folder(spark, "repaired_files"))
+
+
+def upload_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each re-uploaded club file changed against the match's previous upload."""
+    return fs.revision_changes(tb.match_uploads(spark, tables_dir))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from rallylog.functions import text
 from rallylog.operators.ordered import ordered_scan
@@ -226,3 +227,21 @@ def duplicate_file_contents(files: DataFrame) -> DataFrame:
     groups = (f.groupBy("_h").agg(F.min("path").alias("group_path"), F.count(F.lit(1)).alias("group_size"))
                .filter(F.col("group_size") >= 2))
     return f.join(groups, "_h").select("path", "group_path", "group_size")
+
+
+def revision_changes(files: DataFrame) -> DataFrame:
+    """Lines that occur a different number of times in a match's upload and in the one before it.
+
+    Only '.dvw' files in valid UTF-8 count; lines are stripped, and blank ones left out."""
+    valid = files.filter(is_match_file() & decode("content").isNotNull())
+    order = Window.partitionBy("match_id").orderBy("modification_time", "path")
+    names = valid.select("path", "modification_time", match_id_of().alias("match_id")) \
+        .withColumn("previous_path", F.lag("path").over(order)).where("previous_path is not null")
+    pairs = names.select("match_id", F.col("path").alias("upload"), "previous_path", F.inline(F.array(
+        F.struct(F.col("previous_path").alias("path"), F.lit(0).alias("newer")),
+        F.struct(F.col("path").alias("path"), F.lit(1).alias("newer")))))
+    lines = valid.select("path", F.explode(file_lines(decode("content"))).alias("line")).where("line != ''") \
+        .groupBy("path", "line").agg(F.count("*").alias("n"))
+    count = lambda newer: F.sum(F.when(F.col("newer") == newer, F.col("n")).otherwise(0))
+    return (lines.join(pairs, "path").groupBy("match_id", F.col("upload").alias("path"), "previous_path", "line")
+                 .agg(count(0).alias("n_before"), count(1).alias("n_after")).where("n_before != n_after"))

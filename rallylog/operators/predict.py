@@ -1,71 +1,64 @@
 """Predict the setter's court position where a roster lacks the setter role.
 
-Rallies where a rostered setter is on court are labelled with that setter's
-position.  Each team rally is described by two features read from the log
-itself: the recorded rotation at its first event, and the court position of
-the player who made the team's first set code in it.  The model is the most
-frequent label for the setting player's position (backing off to the most
-frequent label for the recorded rotation, then to the rotation itself),
-learned with grouped counts; it has at most 7 + 7 rows, so it is small by
-construction.
+Who sets shows in the set codes: of the players on court at a rally's start, the
+one who makes most of the team's sets in the match is taken for the setter.  How
+far that can be trusted depends on the player's share of all sets.  Rallies with a
+rostered setter on court show how often the player with such a share is the
+setter, and how often the recorded rotation is right; the better of the two is
+used.  The model has one row for each tenth of the share.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rallylog.functions import codes
 
+TENTHS = 10
 
-def rally_features(team_events: DataFrame) -> DataFrame:
-    """(match_id, team, rally, rot, set_pos, label) per numbered team rally;
-    ``label`` is the rostered setter's position at the first event (0: none)."""
-    own_set = codes.matches("code", codes.SET) & (F.substring("code", 1, 1) == F.col("prefix"))
-    set_pos = F.array_position(F.col("lineup"), codes.two_digits("code", 2)).cast("int")
-    return (team_events.filter(F.col("rally").isNotNull())
-                       .groupBy("match_id", "team", "rally")
-                       .agg(F.min_by("rot", "seq").alias("rot"),
-                            F.min_by(set_pos, F.when(own_set, F.col("seq"))).alias("set_pos"),
-                            F.min_by("setter_pos", "seq").alias("label")))
 
+def rally_features(team_events: DataFrame) -> DataFrame:
+    """(match_id, team, rally, rot, set_pos, share, label) per numbered team rally.
 
-def _argmax(counts: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("n").desc(), F.col("label"))
-    total = F.sum("n").over(Window.partitionBy(*keys))
-    return (counts.withColumn("confidence", F.col("n") / total)
-                  .withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "n"))
+    ``rot`` is the rotation recorded at the first event, ``set_pos`` the position of
+    the player on court who sets most in the match, ``share`` the tenth of the team's
+    sets that are this player's, and ``label`` the rostered setter's position (0: none)."""
+    first = team_events.filter(F.col("rally").isNotNull()).groupBy("match_id", "team", "rally").agg(
+        F.min_by(F.struct("rot", "lineup", "setter_pos"), "seq").alias("first"))
+    own_set = codes.matches("code", codes.SET) & (F.substring("code", 1, 1) == F.col("prefix"))
+    # A team has 99 jersey numbers at most.
+    sets = (team_events.filter(own_set).groupBy("match_id", "team", codes.two_digits("code", 2).alias("jersey"))
+                       .agg(F.count("*").alias("n")).groupBy("match_id", "team")
+                       .agg(F.map_from_entries(F.collect_list(F.struct("jersey", "n"))).alias("sets"),
+                            F.sum("n").alias("all_sets")))
+    made = F.transform("first.lineup", lambda jersey: F.coalesce(F.try_element_at("sets", jersey), F.lit(0)))
+    return (first.join(sets, ["match_id", "team"], "left").withColumn("made", made)
+                 .withColumn("most", F.coalesce(F.array_max("made"), F.lit(0)))
+                 .select("match_id", "team", "rally", F.col("first.rot").alias("rot"),
+                         F.when(F.col("most") > 0, F.array_position("made", F.col("most"))).cast("int").alias("set_pos"),
+                         F.coalesce(F.floor(TENTHS * F.col("most") / F.col("all_sets")), F.lit(0)).alias("share"),
+                         F.col("first.setter_pos").alias("label")))
 
 
-def train(features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Most frequent label per setting position (when a set was made from
-    court), and per recorded rotation."""
-    labelled = features.filter(F.col("label") > 0)
-    by_set = _argmax(labelled.filter(F.col("set_pos") > 0).groupBy("set_pos", "label")
-                             .agg(F.count(F.lit(1)).alias("n")), ["set_pos"])
-    by_rot = _argmax(labelled.groupBy("rot", "label").agg(F.count(F.lit(1)).alias("n")), ["rot"])
-    return by_set, by_rot
+def train(features: DataFrame) -> DataFrame:
+    """For each share: how often the main setting player and the recorded rotation are right."""
+    right = lambda guess: F.avg(F.coalesce(F.col(guess) == F.col("label"), F.lit(False)).cast("double"))
+    return features.filter(F.col("label") > 0).groupBy("share").agg(
+        right("set_pos").alias("by_sets"), right("rot").alias("by_rot"))
 
 
-def predict(features: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Add ``predicted_pos`` and ``confidence`` (the model tables are tiny, so they are broadcast)."""
-    by_set, by_rot = model
-    p = by_set.select("set_pos", F.col("label").alias("_p1"), F.col("confidence").alias("_c1"))
-    s = by_rot.select("rot", F.col("label").alias("_p2"), F.col("confidence").alias("_c2"))
-    out = (features.join(F.broadcast(p), ["set_pos"], "left")
-                   .join(F.broadcast(s), ["rot"], "left"))
-    return out.withColumns({
-        "predicted_pos": F.coalesce("_p1", "_p2", "rot").cast("int"),
-        "confidence": F.coalesce("_c1", "_c2", F.lit(0.0)),
-    }).drop("_p1", "_c1", "_p2", "_c2")
+def predict(features: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_pos`` and ``confidence``, the share of such predictions that are right."""
+    by_sets, by_rot = F.coalesce("by_sets", F.lit(0.0)), F.coalesce("by_rot", F.lit(0.0))
+    use_sets = F.col("set_pos").isNotNull() & (by_sets >= by_rot)
+    # The model has eleven rows at most.
+    return features.join(F.broadcast(model), "share", "left").withColumns({
+        "predicted_pos": F.when(use_sets, F.col("set_pos")).otherwise(F.col("rot")).cast("int"),
+        "confidence": F.when(use_sets, by_sets).otherwise(by_rot)}).drop("by_sets", "by_rot")
 
 
-def holdout_accuracy(features: DataFrame, folds: int = 5) -> float:
-    """Share of held-out labelled rallies (one match fold in ``folds``) whose
-    setter position the model, trained on the other folds, predicts."""
+def held_out(features: DataFrame, folds: int = 5) -> DataFrame:
+    """Predictions for the labelled rallies of one match fold, learned from the others."""
     fold = F.pmod(F.xxhash64("match_id"), F.lit(folds))
-    labelled = features.filter(F.col("label") > 0).withColumn("_fold", fold)
-    model = train(labelled.filter(F.col("_fold") != 0))
-    tested = predict(labelled.filter(F.col("_fold") == 0), model)
-    row = tested.agg(F.avg((F.col("predicted_pos") == F.col("label")).cast("double")).alias("a")).first()
-    return float(row["a"]) if row["a"] is not None else float("nan")
+    return predict(features.filter((fold == 0) & (F.col("label") > 0)), train(features.filter(fold != 0)))

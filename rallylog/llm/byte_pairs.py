@@ -31,7 +31,7 @@ from rallylog.llm.corpus import small_batches, table
 # numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-CACHED_PIECES = 600_000
+CACHED_PIECES = 300_000
 CACHED_PAIRS = 1 << 18
 TOGETHER = 1 << 20
 NEVER = 1 << 31
@@ -46,6 +46,7 @@ class Vocabulary:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.sizes = list(map(len, self.tokens))
         # Every ending of a token, with the token's rank where it is complete.
         self.endings = {token[start:]: -1 for token in self.ranks for start in range(1, len(token))}
         self.endings.update(self.ranks)
@@ -70,18 +71,13 @@ class Vocabulary:
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces in sorted order, so that each keeps the prefix it shares with the last."""
-        prefix = PrefixEncoding(self)
+        prefix, ranks, coded = PrefixEncoding(self), self.ranks.get, self.coded
         for text in sorted(pieces):
             piece = text.encode()
-            whole = self.ranks.get(piece)
+            whole = ranks(piece)
             if whole is None:
-                shared = 0
-                for old, new in zip(prefix.piece, piece):
-                    if old != new:
-                        break
-                    shared += 1
-                prefix.edit(shared, len(prefix.piece), piece[shared:])
-            self.coded[text] = array("i", prefix.ids() if whole is None else [whole]).tobytes()
+                prefix.follow(piece)
+            coded[text] = array("i", prefix.ids() if whole is None else (whole,)).tobytes()
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Token ids of whole texts, each as packed 32-bit integers."""
@@ -104,37 +100,46 @@ class PrefixEncoding:
     """The last token of every prefix of one piece of text."""
 
     def __init__(self, vocabulary: Vocabulary, piece: bytes = b""):
-        self.vocabulary = vocabulary
+        self.endings, self.fits, self.sizes = vocabulary.endings.get, vocabulary.fits, vocabulary.sizes
         self.piece = b""
         self.last: list[int] = []
-        self.append(piece)
+        self.follow(piece)
 
-    def append(self, more: bytes) -> None:
-        """Add bytes at the end; no earlier entry changes."""
-        piece, last = self.piece + more, self.last
-        endings, fits = self.vocabulary.endings.get, self.vocabulary.fits
-        for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(end - 1, -1, -1):
+    def follow(self, piece: bytes) -> None:
+        """Encode another piece; the entries of the prefix that both share still hold."""
+        endings, fits, last, shared = self.endings, self.fits, self.last, 0
+        for old, new in zip(self.piece, piece):
+            if old != new:
+                break
+            shared += 1
+        del last[shared:]
+        for end in range(shared + 1, len(piece) + 1):
+            start = end - 1
+            while True:
                 token = endings(piece[start:end])
                 if token >= 0 and fits(last[start - 1] if start else -1, token):
                     last.append(token)
                     break
+                start -= 1
         self.piece = piece
 
+    def append(self, more: bytes) -> None:
+        """Add bytes at the end; no earlier entry changes."""
+        self.follow(self.piece + more)
+
     def edit(self, start: int, end: int, new: bytes) -> None:
         """Put new bytes for those from start to end; entries before start stay."""
-        rest = new + self.piece[end:]
-        self.piece = self.piece[:start]
-        del self.last[start:]
-        self.append(rest)
+        self.follow(self.piece[:start] + new + self.piece[end:])
 
     def ids(self) -> list[int]:
         """The encoding, read backwards from the last prefix."""
-        found, end = [], len(self.piece)
+        last, sizes, found, end = self.last, self.sizes, [], len(self.last)
         while end:
-            found.append(self.last[end - 1])
-            end -= len(self.vocabulary.tokens[found[-1]])
-        return found[::-1]
+            token = last[end - 1]
+            found.append(token)
+            end -= sizes[token]
+        found.reverse()
+        return found
 
 
 SPLITTER = regex.compile(SPLIT_PATTERN)
@@ -185,37 +190,54 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def _ids(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    packed, offsets = bytearray(), [0]
+    for ids in vocabulary.encode(text.as_py() or "" for text in texts):
+        packed += ids
+        offsets.append(len(packed) // 4)
+    values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(packed)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _bytes(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    tokens = pa.array(vocabulary.tokens, pa.binary()).take(ids.flatten())
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0), dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(np.int32(0), ends), tokens), b"")
+
+
 def encode(text: Column, rank_file: bytes) -> Column:
     """Token ids of each whole text; null counts as empty and gives no tokens.
 
-    Special tokens are never produced: their text is encoded like any other.
-    Spark takes the column for non-deterministic, so that it encodes a text once
-    however often the ids are used.
-    """
+    Special tokens are never produced: their text is encoded like any other."""
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(rank_file)
-        packed, offsets = bytearray(), [0]
-        for ids in vocabulary.encode(text.as_py() or "" for text in texts):
-            packed += ids
-            offsets.append(len(packed) // 4)
-        values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(packed)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+        return _ids(texts, _vocabulary(rank_file))
 
-    return run.asNondeterministic()(text)
+    return run(text)
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that each list of token ids stands for; null gives none."""
     @F.arrow_udf("binary")
     def run(lists: pa.Array) -> pa.Array:
-        tokens = pa.array(_vocabulary(rank_file).tokens, pa.binary()).take(lists.flatten())
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0), dtype=np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(np.append(np.int32(0), ends), tokens), b"")
+        return _bytes(lists, _vocabulary(rank_file))
 
     return run(ids)
 
 
+def encode_and_decode(text: Column, rank_file: bytes) -> Column:
+    """Token ids of each whole text, as :func:`encode` gives them, and the ``bytes`` that they decode to.
+
+    Both in one column keep the ids in one Python worker, and its caches too."""
+    @F.arrow_udf("struct<ids:array<int>,bytes:binary>")
+    def run(texts: pa.Array) -> pa.Array:
+        vocabulary = _vocabulary(rank_file)
+        ids = _ids(texts, vocabulary)
+        return pa.StructArray.from_arrays([ids, _bytes(ids, vocabulary)], ["ids", "bytes"])
+
+    return run(text)
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, rank_path: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return digests of both.
 
@@ -225,12 +247,13 @@ def encode_documents(spark: SparkSession, tables_dir: str, rank_path: str | None
     """
     small_batches(spark)
     ranks = read_ranks(rank_path or default_ranks())
-    ids = table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    return ids.select(
+    coded = table(spark, tables_dir, "documents").select(
+        "doc_id", encode_and_decode(F.col("text"), ranks).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.bytes", 256).alias("decoded_sha256"),
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rallylog.llm import byte_pairs as bp
 
@@ -60,6 +61,15 @@ def test_documents_with_odd_rows(spark, tmp_path, library):
     assert [rows[i].n_tokens for i in range(6)] == [len(library.encode_ordinary(t or "")) for t in texts]
 
 
+def test_columns_agree(spark):
+    ranks = bp.read_ranks(bp.default_ranks())
+    texts = spark.createDataFrame([("Some text, été 漢字\n",), (None,), ("",)], "text string")
+    ids = texts.select("text", bp.encode(F.col("text"), ranks).alias("ids"),
+                       bp.encode_and_decode(F.col("text"), ranks).alias("both"))
+    for r in ids.select("*", bp.decode(F.col("ids"), ranks).alias("bytes")).collect():
+        assert r.ids == r.both.ids and bytes(r.bytes) == bytes(r.both.bytes) == (r.text or "").encode()
+
+
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert bp.encode_documents(spark, str(tmp_path)).count() == 0

@@ -22,7 +22,7 @@ from rallylog.llm.corpus import table
 WINDOW = 10
 # Most bytes of item text in one automaton; a larger benchmark takes several.
 BLOCK_BYTES = 8 << 20
-FOUND = "struct<n_words:int,hits:array<int>,items:array<string>>"
+FOUND = "struct<n_words:int,hits:array<int>,items:array<string>,rest:string>"
 
 # Words are runs of ASCII digits and letters, in lower case, and of all other
 # characters beyond ASCII.
@@ -138,67 +138,60 @@ class ItemAutomaton:
             state = self.link[state]
 
 
-@lru_cache(2)
+@lru_cache(4)
 def _automaton(packed: bytes, window: int) -> ItemAutomaton:
     """One automaton for each Python worker and block of items."""
     return ItemAutomaton(pickle.loads(packed), window)
 
 
-def _scan(text: Column, items: list[tuple[str, str | None]], window: int) -> Column:
-    packed = pickle.dumps(items)
-
+def _scan(text: Column, blocks: list[bytes], window: int) -> Column:
     @F.arrow_udf(FOUND)
     def run(texts: pa.Array) -> pa.Array:
-        automaton = _automaton(packed, window)
-        counts, hits, found = zip(*map(automaton.scan, texts.to_pylist())) if len(texts) else ((), (), ())
+        counts = [0] * len(texts)
+        hits: list[set[int]] = [set() for _ in counts]
+        items: list[set[str]] = [set() for _ in counts]
+        for packed in blocks:
+            automaton = _automaton(packed, window)
+            for place, text in enumerate(texts):
+                counts[place], positions, names = automaton.scan(text.as_py())
+                hits[place].update(positions)
+                items[place].update(names)
+        rest = [without_words(text.as_py(), found) if found else None for text, found in zip(texts, hits)]
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int32()), pa.array(hits, pa.list_(pa.int32())),
-             pa.array(found, pa.list_(pa.string()))], ["n_words", "hits", "items"])
+            [pa.array(counts, pa.int32()), pa.array(map(sorted, hits), pa.list_(pa.int32())),
+             pa.array(map(sorted, items), pa.list_(pa.string())), pa.array(rest, pa.string())],
+            ["n_words", "hits", "items", "rest"])
 
     return run(text)
 
 
+def without_words(text: str, positions: set[int]) -> str:
+    """The text without the words at the given positions."""
+    raw, kept, start = text.encode(), [], 0
+    for position, word in enumerate(WORD.finditer(raw)):
+        if position in positions:
+            kept.append(raw[start:word.start()])
+            start = word.end()
+    return b"".join([*kept, raw[start:]]).decode()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Add to each document a column ``leak``: its word count, hit word positions and item ids.
+    """Add to each document a column ``leak``: its word count, the positions of hit words, the
+    items that they come from, and the ``rest`` of the text without them (null if none is hit).
 
     Reads ``text`` of ``docs`` and ``item_id`` and ``text`` of ``benchmark``; null
-    texts have no words.  The items go to every task in blocks of about
-    ``block_bytes``, each with an automaton of its own, so that a task never
-    holds more than one block however large the benchmark is.
+    texts have no words.  The items are cut into blocks of about ``block_bytes``, each
+    with an automaton of its own, and a task keeps few automata at a time.
     """
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = total // block_bytes + 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    leak = []
-    for number in range(blocks):
+    count = total // block_bytes + 1
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    blocks = []
+    for number in range(count):
         rows = benchmark.where(block == number).select(F.col("item_id").cast("string"), "text").distinct()
-        leak.append(_scan(F.col("text"), [(r[0] or "", r[1]) for r in rows.collect()], window))
-    found = docs.select("*", F.array(*leak).alias("leak"))
-    return found.withColumn("leak", F.struct(
-        F.col("leak")[0]["n_words"].alias("n_words"),
-        F.array_distinct(F.flatten("leak.hits")).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten("leak.items"))).alias("items")))
-
-
-def cut_words(text: Column, hits: Column) -> Column:
-    """The text without the words at the given positions."""
-    @F.arrow_udf("string")
-    def run(texts: pa.Array, positions: pa.Array) -> pa.Array:
-        return pa.array(map(_without, texts.to_pylist(), positions.to_pylist()), pa.string())
-
-    return run(text, hits)
-
-
-def _without(text: str | None, hits: list[int] | None) -> str | None:
-    if not text or not hits:
-        return text
-    raw, gone, kept, start = text.encode(), set(hits), [], 0
-    for position, word in enumerate(WORD.finditer(raw)):
-        if position in gone:
-            kept.append(raw[start:word.start()])
-            start = word.end()
-    return b"".join([*kept, raw[start:]]).decode()
+        blocks.append(pickle.dumps([(r[0] or "", r[1]) for r in rows.collect()]))
+    return docs.withColumn("leak", _scan(F.col("text"), blocks, window))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -208,8 +201,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     found = find_leaks(docs, benchmark, window)
     n_hit = F.size("leak.hits")
     kept = found.where(n_hit <= most_coverage * F.col("leak.n_words"))
-    text = F.when(n_hit > 0, cut_words(F.col("text"), F.col("leak.hits"))).otherwise(F.col("text"))
-    return kept.withColumn("text", text).drop("leak")
+    return kept.withColumn("text", F.coalesce("leak.rest", "text")).drop("leak")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -288,14 +288,17 @@ def roster_anomalies(roster: DataFrame, events: DataFrame) -> DataFrame:
     roster_side = r.groupBy("match_id", "team").agg(
         F.count_distinct(F.when(F.col("role") == 5, F.col("jersey"))).alias("n_setters"))
     dups = per_jersey.groupBy("match_id", "team").agg(F.count_if(F.col("lines") > 1).alias("n_dup_jerseys"))
-    on_court = events.select("match_id", F.inline(F.array(
-        *[F.struct(F.lit(codes.HOME).alias("team"), F.col(c).alias("jersey")) for c in LINEUP_HOME],
-        *[F.struct(F.lit(codes.GUEST).alias("team"), F.col(c).alias("jersey")) for c in LINEUP_GUEST])))
-    on_court = on_court.filter(F.col("jersey").isNotNull()).distinct()
+    # A side has 99 jersey numbers at most, so a match's sets stay small.
+    seen = lambda cols: F.array_distinct(F.flatten(F.array(*(F.collect_set(c) for c in cols))))
+    courts = events.groupBy("match_id").agg(seen(LINEUP_HOME).alias("home"), seen(LINEUP_GUEST).alias("guest"))
+    on_court = courts.select("match_id", F.inline(F.array(
+        F.struct(F.lit(codes.HOME).alias("team"), F.col("home").alias("jerseys")),
+        F.struct(F.lit(codes.GUEST).alias("team"), F.col("guest").alias("jerseys"))))) \
+        .select("match_id", "team", F.explode("jerseys").alias("jersey"))
     unrostered = (on_court.join(per_jersey, ["match_id", "team", "jersey"], "left_anti")
                           .groupBy("match_id", "team").agg(F.count(F.lit(1)).alias("n_unrostered")))
     sides = (r.select("match_id", "team")
-              .unionByName(events.select("match_id").distinct().select(
+              .unionByName(courts.select(
                   "match_id", F.explode(F.array(F.lit(codes.HOME), F.lit(codes.GUEST))).alias("team")))
               .distinct())
     out = (sides.join(roster_side, ["match_id", "team"], "left").join(dups, ["match_id", "team"], "left")
@@ -366,12 +369,15 @@ def late_loaded_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_late") > 0)
 
 
-def approx_distinct_codes_by_competition(events: DataFrame, catalog: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct codes per competition (all rows, exact text)."""
-    per_match = events.filter(F.col("code").isNotNull()).select("match_id", "code").distinct()
+def approx_distinct_codes_by_competition(events: DataFrame, catalog: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct codes per competition (all rows, exact text).
+
+    Each match is reduced to one sketch before the catalog is joined."""
+    per_match = events.filter(F.col("code").isNotNull()).groupBy("match_id").agg(
+        F.hll_sketch_agg("code", lg_buckets).alias("sketch"))
     return (per_match.join(catalog.select("match_id", "competition_id"), "match_id")
                      .groupBy("competition_id")
-                     .agg(F.approx_count_distinct("code", rsd).cast("double").alias("approx_codes")))
+                     .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_codes")))
 
 
 def rally_length_quantiles(spans: DataFrame, catalog: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -31,8 +31,8 @@ from rallylog.llm.corpus import small_batches, table
 # numbers, other signs, white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
-CACHED_PIECES = 300_000
-CACHED_PAIRS = 1 << 18
+CACHED_PIECES = 150_000
+CACHED_PAIRS = 400_000
 TOGETHER = 1 << 20
 NEVER = 1 << 31
 
@@ -50,7 +50,8 @@ class Vocabulary:
         # Every ending of a token, with the token's rank where it is complete.
         self.endings = {token[start:]: -1 for token in self.ranks for start in range(1, len(token))}
         self.endings.update(self.ranks)
-        self.fits = lru_cache(CACHED_PAIRS)(self._fits)
+        # Whether two tokens may stand side by side, by the number that both make.
+        self.known_pairs: dict[int, bool] = {}
         self.coded: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
@@ -64,10 +65,13 @@ class Vocabulary:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[part] for part in parts]
 
-    def _fits(self, left: int, right: int) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether BPE makes just these two tokens of their joint bytes; left -1: the start."""
         pair = [left, right] if left >= 0 else [right]
-        return self.merge(self.decode(pair)) == pair
+        if len(self.known_pairs) > CACHED_PAIRS:
+            self.known_pairs.clear()
+        known = self.known_pairs[left * len(self.tokens) + right] = self.merge(self.decode(pair)) == pair
+        return known
 
     def learn(self, pieces: Iterable[str]) -> None:
         """Encode pieces in sorted order, so that each keeps the prefix it shares with the last."""
@@ -100,14 +104,15 @@ class PrefixEncoding:
     """The last token of every prefix of one piece of text."""
 
     def __init__(self, vocabulary: Vocabulary, piece: bytes = b""):
-        self.endings, self.fits, self.sizes = vocabulary.endings.get, vocabulary.fits, vocabulary.sizes
+        self.vocabulary, self.sizes = vocabulary, vocabulary.sizes
         self.piece = b""
         self.last: list[int] = []
         self.follow(piece)
 
     def follow(self, piece: bytes) -> None:
         """Encode another piece; the entries of the prefix that both share still hold."""
-        endings, fits, last, shared = self.endings, self.fits, self.last, 0
+        vocabulary, last, shared = self.vocabulary, self.last, 0
+        endings, known, count = vocabulary.endings.get, vocabulary.known_pairs.get, len(self.sizes)
         for old, new in zip(self.piece, piece):
             if old != new:
                 break
@@ -117,9 +122,12 @@ class PrefixEncoding:
             start = end - 1
             while True:
                 token = endings(piece[start:end])
-                if token >= 0 and fits(last[start - 1] if start else -1, token):
-                    last.append(token)
-                    break
+                if token >= 0:
+                    left = last[start - 1] if start else -1
+                    fits = known(left * count + token)
+                    if fits or fits is None and vocabulary.fits(left, token):
+                        last.append(token)
+                        break
                 start -= 1
         self.piece = piece
 

@@ -162,7 +162,8 @@ def _scan(text: Column, blocks: list[bytes], window: int) -> Column:
              pa.array(map(sorted, items), pa.list_(pa.string())), pa.array(rest, pa.string())],
             ["n_words", "hits", "items", "rest"])
 
-    return run(text)
+    # Taken for non-deterministic, it runs once even where a filter and a column use it.
+    return run.asNondeterministic()(text)
 
 
 def without_words(text: str, positions: set[int]) -> str:

@@ -1,8 +1,8 @@
 """Choosing documents by importance resampling.
 
-Two generative models count hashed n-grams: one of target text, that is labelled
-documents of good quality that aren't toxic, and one of raw text, that is all
-labelled documents.  A document's importance is the ratio of its probabilities in
+Two generative models say how likely a document holds each hashed n-gram: one of
+target text, that is labelled documents of good quality that aren't toxic, and one
+of raw text, that is all labelled documents.  A document's importance is the ratio of its probabilities in
 the two.  Documents are then drawn without replacement in proportion to it: Gumbel
 noise is added to each log importance, and the largest ones stay.
 """
@@ -21,25 +21,32 @@ from pyspark.sql import functions as F
 from rallylog.llm.corpus import small_batches, table, written
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-BUCKETS = 1 << 18
-REPEATED = crc32(b"a word twice in a row") % BUCKETS
+BUCKETS = 1 << 20
+REPEATED = crc32(b"a word six times in a row") % BUCKETS
 # An n-gram says something from so many labelled documents, and so many standard
 # deviations between the models; what it never shows in counts as a tenth.
-LEAST_DOCUMENTS, LEAST_DEVIATION, UNSEEN = 5, 3.0, 0.1
+LEAST_DOCUMENTS, LEAST_DEVIATION, UNSEEN = 5, 6.0, 0.1
+# Only n-grams that are rarer in the target by this log ratio count.  Most raw text is
+# good, so hardly any n-gram is much more frequent there: counting those would only
+# reward long texts, and let them make up for a few bad words.
+MOST_RATIO = -2.0
 # About so many labelled documents are learnt from at most.
 MOST_LABELS = 200_000
 # Documents of a lower log importance aren't counted into the number drawn.
-CUTOFF = -1.0
+CUTOFF = -4.0
 # Log importance that outweighs one unit of noise.
 TEMPERATURE = 0.1
 BINS = 4096
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """Hashed n-grams of a text: its words and signs in lower case, and words said twice."""
+    """Hashed n-grams of a text, each three times at most: its words and signs in lower case,
+    and runs of one word said six times or more."""
     found = np.array([crc32(token.encode()) for token in TOKEN.findall((text or "").lower())], np.int64)
-    twice = np.count_nonzero(found[1:] == found[:-1])
-    return np.append(found % BUCKETS, np.full(twice, REPEATED))
+    grams, times = np.unique(found % BUCKETS, return_counts=True)
+    changes = np.flatnonzero(np.diff(found, prepend=-1, append=-1))
+    runs = np.count_nonzero(np.diff(changes) > 5)
+    return np.append(np.repeat(grams, np.minimum(times, 3)), np.full(min(runs, 3), REPEATED))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS) -> np.ndarray:
@@ -53,27 +60,28 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = MOST_LABELS) -> n
         F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((3, BUCKETS), np.int64)
+        counts = np.zeros((2, BUCKETS), np.int32)
         for batch in batches:
             for text, good in zip(batch["text"], batch["good"].to_pylist()):
-                grams, times = np.unique(ngrams(text.as_py()), return_counts=True)
-                counts[0, grams] += times
-                counts[1, grams] += times * good
-                counts[2, grams] += 1
-        used = np.flatnonzero(counts[2])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, *counts[:, used])], ["gram", "raw", "target", "docs"])
+                grams = ngrams(text.as_py())
+                counts[0, grams] += 1  # once for each document, however often it holds one
+                counts[1, grams] += good
+        used = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (used, *counts[:, used])], ["gram", "raw", "target"])
 
     # The chosen labels are few by construction, so they can go to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good")
-    found = rows.mapInArrow(run, "gram long, raw long, target long, docs long").groupBy("gram").agg(
-        *(F.sum(c).alias(c) for c in ("raw", "target", "docs"))).toPandas()
-    raw, target = found["raw"].to_numpy(np.float64), found["target"].to_numpy(np.float64)
-    share = target.sum() / max(raw.sum(), 1)
-    expected = raw * share
-    sure = np.abs(target - expected) >= LEAST_DEVIATION * np.sqrt(expected * (1 - share))
-    ratio = np.log((target + UNSEEN) / (expected + UNSEEN))
-    ratios = np.zeros(BUCKETS)
-    ratios[found["gram"].to_numpy(np.int64)] = np.where(sure & (found["docs"] >= LEAST_DOCUMENTS), ratio, 0)
+    counts = written(rows.mapInArrow(run, "gram long, raw long, target long").groupBy("gram").agg(
+        F.sum("raw").alias("raw"), F.sum("target").alias("target")), "ngrams")
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    share = (target or 0) / (raw or 1)
+    expected = F.col("raw") * share
+    ratio = F.log((F.col("target") + UNSEEN) / (expected + UNSEEN))
+    sure = F.abs(F.col("target") - expected) >= LEAST_DEVIATION * F.sqrt(expected * (1 - share))
+    ratios = np.zeros(BUCKETS, np.float32)
+    for gram, value in counts.where(sure & (F.col("raw") >= LEAST_DOCUMENTS) & (ratio <= MOST_RATIO)) \
+            .select("gram", ratio).collect():
+        ratios[gram] = value
     return ratios
 
 

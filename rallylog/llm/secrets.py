@@ -116,8 +116,9 @@ def masked(text: Column, secrets: Column) -> Column:
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """All documents, with their secrets masked."""
-    secrets = scan(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(
-        F.sort_array(F.collect_set("candidate"), asc=False).alias("_secrets"))
+    # Written first, so that Spark knows how few they are before it moves any text.
+    secrets = written(scan(docs).groupBy(F.col("doc_id").alias("_doc_id")).agg(
+        F.sort_array(F.collect_set("candidate"), asc=False).alias("_secrets")), "secrets")
     joined = docs.join(secrets, F.col("doc_id") == F.col("_doc_id"), "left")
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_secrets")))
     return joined.withColumn("text", text).drop("_doc_id", "_secrets")

@@ -14,17 +14,17 @@ def test_stages(spark, tmp_path):
     rng = random.Random(6)
     clean = lambda: " ".join(f"{rng.choice('abcdefgh')}{rng.choice('xyz')}{rng.randint(0, 9999)}" for _ in range(80))
     item, secret = clean(), "0123456789abcdef" * 2  # both made up
-    texts = [clean() for _ in range(60)]
+    texts = [clean() for _ in range(120)]
     texts[1] = texts[0] + " and"
     texts[2] = f"{clean()} {item[:200]} {clean()}"
     texts[3] = item
     texts[4] += f' token = "{secret}"'
-    texts[5:15] = [f"{clean()} trash trash trash" for _ in range(10)]
+    texts[5:25] = [f"{clean()} trash trash trash" for _ in range(20)]
     texts += [None, ""]
     folder = str(tmp_path)
     frames = {
         "documents": ([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], SCHEMA),
-        "labels": ([(i, int(not 5 <= i < 13), 0) for i in range(40)], "doc_id long, quality int, toxic int"),
+        "labels": ([(i, int(not 5 <= i < 23), 0) for i in range(100)], "doc_id long, quality int, toxic int"),
         "benchmark": ([(1, item)], "item_id long, text string")}
     for name, (rows, schema) in frames.items():
         spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
@@ -34,10 +34,10 @@ def test_stages(spark, tmp_path):
         assert docs.columns == DOCUMENT_COLUMNS
         kept[name] = {r.doc_id: r.text for r in docs.collect()}
     ids = set(range(len(texts)))
-    assert set(kept["quality classifier"]) == ids - set(range(5, 15))
-    assert set(kept["n-gram Jaccard join"]) == ids - set(range(5, 15)) - {1}
+    assert set(kept["quality classifier"]) == ids - set(range(5, 25))
+    assert set(kept["n-gram Jaccard join"]) == ids - set(range(5, 25)) - {1}
     last = kept["secret scans"]
-    assert set(last) == ids - set(range(5, 15)) - {1, 3}
+    assert set(last) == ids - set(range(5, 25)) - {1, 3}
     assert item[20:150] not in last[2] and secret not in last[4]
     assert all(last[i] == texts[i] for i in last if i not in (2, 4))
     tokens = {r.doc_id: r.token_ids for r in corpus_pipeline.run(spark, folder).collect()}

@@ -30,12 +30,12 @@ def test_kth_largest(spark):
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
-        [(i, t, "x") for i, t in enumerate([None, "", "fine " * 50000, "fine words", "fine words", "bad bad bad"] * 5)],
+        [(i, t, "x") for i, t in enumerate([None, "", "fine long " * 25000, "fine words", "fine words", "bad bad bad"] * 40)],
         "doc_id long, text string, key string")
-    labels = spark.createDataFrame([(i, int(i % 6 != 5), None) for i in range(30)] + [(3, None, 1), (4, 1, 0)],
+    labels = spark.createDataFrame([(i, int(i % 6 != 5), None) for i in range(240)] + [(3, None, 1), (4, 1, 0)],
                                    "doc_id long, quality int, toxic int")
     kept = quality.good_documents(docs, labels)
     assert kept.columns == docs.columns
     assert {r.doc_id % 6 for r in kept.collect()} == {0, 1, 2, 3, 4}
-    assert quality.good_documents(docs, labels.limit(0)).count() == 30
+    assert quality.good_documents(docs, labels.limit(0)).count() == 240
     assert quality.good_documents(docs.limit(0), labels).count() == 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from rallylog.llm import quality
@@ -20,6 +21,15 @@ def test_held_out_accuracy(spark, data_root):
     assert share[1, 0] > 0.98 and share[0, 0] < 0.05 and share[1, 1] < 0.15
 
 
+@pytest.mark.parametrize("labelled, languages", [(1, ["de", "en"]), (3, ["de", "en", "es", "fr"])])
+def test_toxic_documents_go_in_every_language(spark, data_root, labelled, languages):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    kept = quality.good_documents(docs, labels.where(F.col("doc_id") % 4 < labelled)).select("doc_id", F.lit(1).alias("kept"))
+    toxic = labels.where("toxic = 1 and doc_id % 4 = 3").join(docs, "doc_id").join(kept, "doc_id", "left")
+    share = dict(toxic.groupBy("lang").agg(F.count("kept") / F.count("*")).collect())
+    assert all(share[lang] < 0.15 for lang in languages), share
+
+
 def test_kth_largest(spark):
     rng = random.Random(1)
     keys = [rng.choice([rng.gauss(0, 1), 5.0, -1e9, 1e-9]) for _ in range(3000)]

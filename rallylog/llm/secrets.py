@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from rallylog.llm.corpus import table, written
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+# An equals sign only belongs to a candidate as padding at its end; elsewhere it parts a name from its value.
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 # Names that announce a secret, at the end of what stands before it.
 NAMED = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth)\w*\W*$"
 ASSIGNED = r"[=:]\s*[\"'`]?$"

@@ -43,17 +43,22 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
     """One row for each distinct candidate of a document, with its features.
 
     Reads ``doc_id``, ``text`` and ``source``; a null text has no candidates.  Of a
-    candidate that occurs several times, the first place counts."""
+    candidate that occurs several times, the place that most looks like a secret's counts."""
     found = docs.select("doc_id", "source", "text", F.explode(F.array_distinct(
         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("candidate"))
-    before = F.right(F.call_function("substring_index", "text", "candidate", F.lit(1)), F.lit(NEARBY))
-    near = found.select("doc_id", "source", "candidate", before.alias("before"))
+    # What stands before each place of the candidate, which is taken literally.
+    parts = F.split("text", F.concat(F.lit(r"\Q"), "candidate", F.lit(r"\E")))
+    before = F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), lambda part: F.right(part, F.lit(NEARBY)))
+    matches = lambda part, pattern: part.rlike(pattern).cast("double")
+    strongest = F.array_max(F.transform(before, lambda part: F.struct(
+        (matches(part, NAMED) + matches(part, ASSIGNED)).alias("signs"), matches(part, NAMED).alias("named"),
+        matches(part, ASSIGNED).alias("assigned"), matches(part, "[\"'`]$").alias("quoted"))))
+    near = found.select("doc_id", "source", "candidate", strongest.alias("place"))
     length = F.length("candidate")
     runs = F.col("candidate")
     for kind in ("[a-z]+", "[A-Z]+", "[0-9]+"):
         runs = F.regexp_replace(runs, kind, {"[a-z]+": "a", "[A-Z]+": "A", "[0-9]+": "0"}[kind])
     covering = "(?i)" + "|".join(sorted(words, key=lambda w: (-len(w), w))) if words else "(?!)"
-    matches = lambda pattern: F.col("before").rlike(pattern).cast("double")
     return near.select(
         "doc_id", "candidate",
         length.cast("double").alias("length"),
@@ -61,7 +66,7 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
         (1 - F.length(F.regexp_replace("candidate", "[0-9]", "")) / length).alias("digits"),
         (1 - F.length(F.regexp_replace("candidate", covering, "")) / length).alias("covered"),
         F.pmod(F.xxhash64("source"), F.lit(16)).cast("double").alias("path"),
-        matches(NAMED).alias("named"), matches(ASSIGNED).alias("assigned"), matches("[\"'`]$").alias("quoted"))
+        "place.named", "place.assigned", "place.quoted")
 
 
 def label_by_name(found: DataFrame) -> DataFrame:

@@ -81,17 +81,20 @@ def outside(name: str) -> bool:
 
 
 def article(html: str | None, template: list[str] | None) -> str:
-    """The text in the template's article slots, block by block."""
+    """The text in the template's article slots, block by block.
+
+    On a page that holds no article element of the template, these are all slots that
+    nothing else takes; hosts may use several layouts."""
     parts = set(template or ())
-    wanted = any(name.split(" ", 1)[0] in ARTICLE for name in parts)
     blocks, block, stack = [], [], []
     inside = left_out = 0
+    held = False
     for text, end, name in pieces(html or ""):
-        if not left_out and inside >= wanted:
-            block.append(text)
+        if not left_out:
+            block.append((inside, text))
         tag = name.split(" ", 1)[0]
         if tag in INLINE:
-            block.append(" " if tag == "br" else "")
+            block.append((inside, " " if tag == "br" else ""))
             continue
         if tag or not name:
             blocks.append(block)
@@ -105,7 +108,9 @@ def article(html: str | None, template: list[str] | None) -> str:
             continue
         inside = sum(x.split(" ", 1)[0] in ARTICLE for x in stack)
         left_out = sum(outside(x) or x == "header" and not inside for x in stack)
-    texts = (" ".join(unescape("".join(block)).split()) for block in blocks)
+        held = held or inside > 0 and not left_out
+    texts = (" ".join(unescape("".join(text for within, text in block if within or not held)).split())
+             for block in blocks)
     return "\n\n".join(filter(None, texts))
 
 

@@ -33,6 +33,14 @@ def test_articles(spark, tmp_path):
         9: "Long\n\n" + "word " * 49999 + "word"}
 
 
+def test_two_layouts_on_one_host(spark):
+    old = "<nav>Home</nav><div class='content'><p>old text</p></div><aside><article>More</article></aside>"
+    pages = [(1, page("New", "text")), (2, old), (3, page("Empty").replace("<h1>Empty</h1>", ""))]
+    found = templates.main_text(spark.createDataFrame(
+        [(i, "http://h.example/", html) for i, html in pages], "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {1: "New\n\ntext", 2: "old text", 3: ""}
+
+
 def test_only_elements_written_together_make_the_template(spark):
     pages = spark.createDataFrame(
         [(i, "http://h.example/", "<main><div class='x'>" + "<p>a</p>" * i + "</div></main><section>") for i in range(5)],

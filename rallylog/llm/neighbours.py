@@ -78,8 +78,11 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         for query, own, guess, bound in zip(some, query_ids[start:], guesses, bounds):
             guess[ids == own] = bound[ids == own] = -np.inf
             first = np.argpartition(-guess, min(2 * count, len(ids) - 1))[:2 * count]
-            least = np.sort(vectors[first] @ query)[-count:][0]
-            near = np.flatnonzero((bound >= least) & (ids != own))
+            first = first[ids[first] != own]
+            least = np.sort(vectors[first] @ query)[-count:].min(initial=np.inf)
+            hopeful = (bound >= least) & (ids != own)
+            hopeful[first] = True
+            near = np.flatnonzero(hopeful)
             scores = vectors[near] @ query
             best = np.lexsort((ids[near], -scores))[:count]
             found.append((np.full(len(best), own), ids[near][best], scores[best]))

@@ -48,6 +48,16 @@ def test_recall_and_scores(spark, monkeypatch):
     assert [found[40][k][0] for k in range(1, 21)] == list(range(1500, 1520))
 
 
+def test_all_neighbours_in_a_block_of_one_more():
+    rng = np.random.default_rng(2)
+    vectors, ids = rng.normal(size=(21, 64)) + 1, np.arange(21)
+    vectors[20] = -10 * vectors[0]
+    (_, found, scores), = nb.search_block(vectors[:1], ids[:1], vectors, ids, nb.encode(vectors), 20)
+    assert sorted(found) == [*range(1, 21)] and found[-1] == 20 and np.allclose(scores, vectors[found] @ vectors[0])
+    (_, found, _), = nb.search_block(vectors[:1], ids[:1], vectors[:1], ids[:1], nb.encode(vectors[:1]), 20)
+    assert not len(found)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nb.nearest(nb.code_vectors(df), F.col("vec_id") % 20 == 0).count() == 0

@@ -9,6 +9,7 @@ return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from rallylog.session import fresh_folder, materialize
 from rallylog.sources import files as fs
 from rallylog.sources import sinks
 from rallylog.sources import tables as tb
+from rallylog.sources.releases import Releases
 
 
 def _latest(spark: SparkSession, d: str) -> DataFrame:
@@ -34,21 +36,21 @@ def _latest(spark: SparkSession, d: str) -> DataFrame:
 def merge_event_reloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated events: the current version of each (match_id, seq), merged into a
     table that lasts.  Merging any part of the input again changes nothing."""
-    path = fresh_folder(spark, "curated_events")
-    merge_events(tb.scout_events(spark, tables_dir), path)
-    return sinks.current_rows(spark, path, EVENTS)
+    curated = Releases(spark, fresh_folder(spark, "curated_events"))
+    merge_events(tb.scout_events(spark, tables_dir), curated)
+    return curated.rows("events", EVENTS)
 
 
-def merge_events(arrivals: DataFrame, curated_path: str) -> DataFrame:
-    """Merge landed event rows into the curated table at a path; returns the merged
-    rows of the matches that they touch.
+def merge_events(arrivals: DataFrame, curated: Releases,
+                 derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+    """Merge landed event rows into the curated ``events`` of the matches that they touch.
 
-    Per (match_id, seq), the row with the greatest ``loaded_at`` stays."""
+    Per (match_id, seq), the row with the greatest ``loaded_at`` stays.  ``derived`` names
+    further tables, each worked out from these matches' events and released with them."""
     touched = arrivals.select("match_id").distinct()
-    current = sinks.current_rows(arrivals.sparkSession, curated_path, EVENTS, touched)
+    current = curated.rows("events", EVENTS, touched)
     merged = materialize(ev.latest_events(current.unionByName(arrivals.select(*EVENT_COLUMNS))).select(*EVENT_COLUMNS))
-    sinks.replace_matches(merged, touched, curated_path)
-    return merged
+    curated.publish(touched, {"events": merged} | {name: work_out(merged) for name, work_out in (derived or {}).items()})
 
 
 def clean_scout_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,15 +174,16 @@ def normalized_lines(chosen: DataFrame, body: DataFrame) -> DataFrame:
     return header.unionByName(rendered).select("match_id", F.col("line_no").cast("int"), "line")
 
 
-def write_match_files(lines: DataFrame, path: str) -> None:
-    """Write one text file per match under ``{path}/match_id=<id>/``, lines in
-    order with '\\n' endings.  Only the folders of the matches written are
-    replaced (dynamic partition overwrite)."""
+def write_match_files(lines: DataFrame, path: str) -> DataFrame:
+    """Write one text file per match into a new folder, lines in order with '\\n' endings.
+
+    Returns ``match_id`` and ``file``, the location of each file written."""
     (lines.repartition("match_id")
           .sortWithinPartitions("match_id", "line_no")
           .select("match_id", "line")
-          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("match_id").text(path))
+          .write.partitionBy("match_id").text(path))
+    written = lines.sparkSession.read.schema("value string, match_id string").text(path)
+    return written.select("match_id", F.input_file_name().alias("file")).distinct()
 
 
 def quarantine_reasons(files: DataFrame) -> DataFrame:

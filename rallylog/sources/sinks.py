@@ -2,16 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rallylog.session import materialize
-
-# Parts of a table that is kept current by match; a match always falls into the same one.
-BUCKETS = 64
-
 
 def write_by_match(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a table partitioned by ``match_id``; only the matches present in
@@ -28,48 +21,3 @@ def read_by_match(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
-
-
-def _bucket():
-    return F.pmod(F.xxhash64("match_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
-
-
-def replace_matches(rows: DataFrame, matches: DataFrame, path: str) -> None:
-    """Replace all rows of the given matches in a table by new ones, or by none.
-
-    Only the buckets of these matches are read and written again, and doing so
-    twice gives the same table."""
-    spark = rows.sparkSession
-    schema = T.StructType([*rows.schema.fields, T.StructField("bucket", T.IntegerType())])
-    touched = [r.bucket for r in matches.select(_bucket()).distinct().collect()]
-    merged = rows.select("*", _bucket())
-    current = _table(spark, path, schema)
-    if current is not None:
-        others = current.where(F.col("bucket").isin(touched) & F.col("match_id").isNotNull())
-        merged = merged.unionByName(others.join(matches.select("match_id").distinct(), "match_id", "left_anti"))
-    # A row without a match keeps a bucket in place whose last match has gone.
-    empty = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    merged = materialize(merged.unionByName(empty, allowMissingColumns=True))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-
-
-def current_rows(spark: SparkSession, path: str, schema: T.StructType, matches: DataFrame | None = None) -> DataFrame:
-    """The rows kept by :func:`replace_matches`, all or those of some matches; none before its first write."""
-    table = _table(spark, path, T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())]))
-    if table is None:
-        return spark.createDataFrame([], schema)
-    if matches is not None:
-        touched = [r.bucket for r in matches.select(_bucket()).distinct().collect()]
-        table = table.where(F.col("bucket").isin(touched)).join(matches.select("match_id").distinct(), "match_id",
-                                                                "left_semi")
-    return table.where("match_id is not null").select(*schema.fieldNames())
-
-
-def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None

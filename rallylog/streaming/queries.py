@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rallylog.schemas import EVENTS
 from rallylog.session import fresh_folder
-from rallylog.sources import sinks
 from rallylog.sources import tables as tb
+from rallylog.sources.releases import Releases
 from rallylog.streaming import jobs
 
 EVENTS_FILE = "scout_events.parquet"
@@ -29,16 +29,16 @@ def _done(q) -> None:
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_dedupe")
-    _done(jobs.dedupe_events(jobs.event_stream(spark, tables_dir, EVENTS_FILE), f"{root}/curated",
+    _done(jobs.dedupe_events(jobs.event_stream(spark, tables_dir, EVENTS_FILE), f"{root}/table",
                              f"{root}/checkpoint"))
-    return sinks.current_rows(spark, f"{root}/curated", EVENTS)
+    return Releases(spark, f"{root}/table").rows("events", EVENTS)
 
 
 def stream_rally_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_rallies")
-    _done(jobs.rally_counts(jobs.event_stream(spark, tables_dir, EVENTS_FILE), f"{root}/state",
-                            f"{root}/counts", f"{root}/checkpoint"))
-    return sinks.current_rows(spark, f"{root}/counts", jobs.COUNTS)
+    _done(jobs.rally_counts(jobs.event_stream(spark, tables_dir, EVENTS_FILE), f"{root}/table",
+                            f"{root}/checkpoint"))
+    return Releases(spark, f"{root}/table").rows("counts", jobs.COUNTS)
 
 
 def stream_loads_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def stream_mismatch_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_alerts")
     roster = tb.roster_players(spark, tables_dir)
     _done(jobs.mismatch_alerts(jobs.event_stream(spark, tables_dir, EVENTS_FILE), roster,
-                               f"{root}/state", f"{root}/alerts", f"{root}/checkpoint"))
-    return jobs.current_alerts(spark, f"{root}/alerts")
+                               f"{root}/table", f"{root}/checkpoint"))
+    return Releases(spark, f"{root}/table").rows("alerts", jobs.ALERTS)
 
 
 def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def repair_incoming_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_repair")
     _done(jobs.repair_incoming(jobs.file_stream(spark, tables_dir, FILES_FILE), f"{root}/out",
                                f"{root}/checkpoint"))
-    return sinks.current_rows(spark, f"{root}/out/outcomes", jobs.OUTCOMES)
+    return Releases(spark, f"{root}/out").rows("outcomes", jobs.OUTCOMES)
 
 
 def _repair_in_parts(spark: SparkSession, files: DataFrame, parts: int = 2) -> str:
@@ -86,16 +86,16 @@ def _repair_in_parts(spark: SparkSession, files: DataFrame, parts: int = 2) -> s
 def resume_repair_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match's outcome when the repair stream is stopped between arrivals and restarted."""
     out = _repair_in_parts(spark, tb.scout_files(spark, tables_dir))
-    return sinks.current_rows(spark, f"{out}/outcomes", jobs.OUTCOMES)
+    return Releases(spark, out).rows("outcomes", jobs.OUTCOMES)
 
 
 def stream_match_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current outcome for every match of the clubs' landing folder."""
     out = _repair_in_parts(spark, tb.match_uploads(spark, tables_dir))
-    return sinks.current_rows(spark, f"{out}/outcomes", jobs.OUTCOMES)
+    return Releases(spark, out).rows("outcomes", jobs.OUTCOMES)
 
 
 def stream_repair_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current change log of every match repaired from the clubs' landing folder."""
     out = _repair_in_parts(spark, tb.match_uploads(spark, tables_dir))
-    return sinks.current_rows(spark, f"{out}/audit", jobs.AUDIT)
+    return Releases(spark, out).rows("audit", jobs.AUDIT)

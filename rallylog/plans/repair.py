@@ -41,8 +41,10 @@ class Prepared:
 def prepare(events: DataFrame, roster: DataFrame, sets: bool = False,
             checkpoint: bool = False) -> Prepared:
     """Current, cleaned, segmented events with setter positions, and their rally
-    summaries (written to the checkpoint folder when ``checkpoint`` is set)."""
+    summaries (both written to the checkpoint folder when ``checkpoint`` is set)."""
     latest = ev.latest_events(events)
+    if checkpoint:
+        latest = materialize(latest)
     setters = st.select_setters(roster)
     scanned = ev.scan_events(latest, fill=True, rallies=True, sets=sets,
                              per_match=st.setter_sets(setters))
@@ -79,10 +81,11 @@ def repair_tables(events: DataFrame, roster: DataFrame, file_rejects: DataFrame
 
     Accepted matches keep their row count and order; only ``code``,
     ``home_rot`` and ``guest_rot`` differ from the cleaned events."""
-    roster = roster.select(*ROSTER_COLUMNS).distinct()
+    # Rosters, current events and rejects feed several outputs each, whose plans stay short this way.
+    roster = materialize(roster.select(*ROSTER_COLUMNS).distinct())
     p = prepare(events, roster, checkpoint=True)
     plan = materialize(pl.plan_repairs(p.summary))
-    rejects = reject_matches(p.latest, plan, file_rejects)
+    rejects = materialize(reject_matches(p.latest, plan, file_rejects))
     rejected = rejects.select("match_id").distinct()
     repaired = rp.apply_repairs(p.located, plan, replace_all=replace_all)
     # Every output below reads these rows, so they are worked out once.

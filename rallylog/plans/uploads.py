@@ -179,10 +179,27 @@ def repair_latin1_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish(repair_files(other, encoding="ISO-8859-1"), fresh_folder(spark, "latin1_files"))
 
 
+def match_outcomes(files: DataFrame, result: FileRepair, lines: DataFrame) -> DataFrame:
+    """What became of each match: ``match_id``, its newest upload's ``path``, ``status``,
+    the first ``reason`` of a failure, and how many repairs and lines its corrected file has."""
+    newest = files.filter(fs.is_match_file()).groupBy(fs.match_id_of().alias("match_id")).agg(
+        F.max(F.struct("modification_time", "path"))["path"].alias("path"))
+    repairs = pl.repairs(result.plan).groupBy("match_id").agg(F.count("*").alias("repairs"))
+    sizes = lines.groupBy("match_id").agg(F.count("*").alias("size"))
+    joined = newest.join(first_failure(result.rejects), "match_id", "left") \
+        .join(repairs, "match_id", "left").join(sizes, "match_id", "left")
+    failed = F.col("reason").isNotNull()
+    count = lambda name: F.when(failed, 0).otherwise(F.coalesce(name, F.lit(0))).cast("long")
+    return joined.select("match_id", "path", F.when(failed, "failed").otherwise("repaired").alias("status"), "reason",
+                         count("repairs").alias("n_repairs"), count("size").alias("n_lines"))
+
+
 def repair_match_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch repair of uploaded files: corrected files, audit and rejects are
-    written; the corrected lines are returned."""
-    return _publish(repair_files(tb.scout_files(spark, tables_dir)), fresh_folder(spark, "repaired_files"))
+    """Batch repair of uploaded files: corrected files, the change log and failures are
+    written; the outcome of every match is returned."""
+    files = tb.scout_files(spark, tables_dir)
+    result = repair_files(files)
+    return match_outcomes(files, result, _publish(result, fresh_folder(spark, "repaired_files")))
 
 
 def upload_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from rallylog.llm import templates
 
 
@@ -41,11 +44,60 @@ def test_two_layouts_on_one_host(spark):
     assert {r.page_id: r.text for r in found.collect()} == {1: "New\n\ntext", 2: "old text", 3: ""}
 
 
-def test_only_elements_written_together_make_the_template(spark):
-    pages = spark.createDataFrame(
-        [(i, "http://h.example/", "<main><div class='x'>" + "<p>a</p>" * i + "</div></main><section>") for i in range(5)],
-        "page_id long, url string, html string")
-    assert {*templates.host_templates(pages).first().template} == {"main", "div x", "p"}
+def extract(spark, pages: list[str]) -> list[str]:
+    """The articles of pages of one host."""
+    rows = spark.createDataFrame([(i, "http://h.example/", html) for i, html in enumerate(pages)],
+                                 "page_id long, url string, html string")
+    return [r.text for r in templates.main_text(rows).orderBy("page_id").collect()]
+
+
+def test_names_around_the_article():
+    article = "<article><header class='entry-header'><h1>Title</h1></header><p>text</p></article>"
+    for html in (f"<body class='single no-sidebar has-comments'>{article}</body>",
+                 f"<body class='sidebar'><nav>Home{article}</body>",  # the menu has no end tag
+                 f"<header class='top'>Site</header><div class='content'><h1>Title</h1><hr><p>te<!-- x -->xt</p></div>",
+                 article.replace("</article>", "<div class='comments'><p>First!</p></article><footer>Site"),
+                 article + "<div class='post-comments'><article class='comment'>First!</article></div>"):
+        assert templates.article(html, None) == "Title\n\ntext", html
+
+
+def test_texts_of_the_template(spark):
+    """A text that every page has belongs to the template, one broken page or not."""
+    body = "<div class='content'><h1>Same title</h1><p>{0} and more {0}</p></div>"
+    legal = "<div class='legal'><p>All rights reserved</p></div>"
+    comments = "<div class='comments'><p>First, number {0}!</p></div>"
+    pages = [(body + legal + comments).format(i) for i in range(6)]
+    pages[3] = pages[3].removesuffix("</div>")
+    assert extract(spark, pages) == [f"Same title\n\n{i} and more {i}" for i in range(6)]
+    # Neither few pages nor copies of one page tell what the template is.
+    kept = "Same title\n\n0 and more 0\n\nAll rights reserved"
+    assert extract(spark, pages[:2])[0] == kept
+    assert extract(spark, pages[:1] * 9) == [kept] * 9
+
+
+def test_templates_equal_a_plain_comparison(spark):
+    rng = random.Random(6)
+    pages = [(i, f"http://h{i % 4}.example/", "".join(
+        f"<div class='k{k}'>{rng.choice(['same'] * (k + 1) + ['other'])}</div>" for k in range(12)
+        for _ in range(rng.random() < 0.97)) + f"<p>{i}</p>") for i in range(60)]
+    expected = {}
+    for name in {url for _, url, _ in pages}:
+        seen = [{e["name"]: {x["text"] for x in templates.tokens(html) if x["name"] == e["name"]} - {None}
+                 for e in templates.tokens(html)} for _, url, html in pages if url == name]
+        for kind in {kind for page in seen for kind in page}:
+            texts = [page[kind] for page in seen if kind in page]
+            if len(texts) >= 5 and all(text == texts[0] for text in texts):
+                expected.setdefault(name.split("/")[2], set()).add(kind)
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = {r.host: set(r.template) for r in templates.host_templates(rows).collect()}
+    assert found == expected and found
+
+
+def test_broken_pages_take_no_longer():
+    started = time.monotonic()
+    for part in ("<a ", "<a '", "<a \"'>", "<!-- ", "<script>", "<div class='x'>", "</div>", "<", "<p"):
+        templates.article(part * (1_000_000 // len(part)), None)
+    assert time.monotonic() - started < 60
 
 
 def test_empty_table(spark, tmp_path):

@@ -29,8 +29,8 @@ SCALE = 2_000_000
 # ASCII letters in lower case; white space inside pieces becomes a space, the signs between them a line feed.
 NORMAL = bytes(10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c
                for c in range(256))
-# Word pairs are counted by hashes of so many bits, and frequent ones noted in a map of fixed size.
-PAIR_BITS, MAP_BITS, CHUNK_BITS = 40, 27, 20
+# Runs of words are counted by hashes of so many bits, and frequent ones noted in a map of fixed size.
+HASH_BITS, MAP_BITS, CHUNK_BITS = 40, 27, 20
 
 
 def split_words(texts: list[str | None]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -48,31 +48,50 @@ def split_words(texts: list[str | None]) -> tuple[np.ndarray, pa.Array, np.ndarr
     return coded.indices.to_numpy(), coded.dictionary, follows
 
 
-def _pairs(codes: np.ndarray, words: pa.Array) -> np.ndarray:
-    """A hash of each word and the next one."""
-    names = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)[codes]
-    x = names[:-1] * np.uint64(0x9E3779B97F4A7C15) + names[1:]
-    return ((x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
-def _frequent_pairs(docs: DataFrame, least: int) -> Broadcast:
-    """A map with a bit set for every word pair that occurs ``least`` times.
+def _runs(texts: list[str | None], maps: list[Broadcast]) -> tuple[np.ndarray, pa.Array, list[tuple]]:
+    """The words of texts as places among the distinct ones, and for runs of one to four
+    words from each word on: a hash, and whether that run may be frequent.
 
-    Pairs that share a hash or a bit can only set more bits, which costs time later on
+    A run ends with its piece.  It isn't frequent if a shorter run in it isn't, as far
+    as the maps tell, which are given by the length of the run."""
+    codes, words, follows = split_words(texts)
+    names = pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)[codes]
+    hashes, possible, runs = names, np.ones(len(codes), bool), []
+    for length in range(1, LONGEST + 1):
+        if length > 1:
+            hashes = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + names[length - 1:]
+            hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            possible = possible[:-1] & possible[1:] & follows[:len(hashes)]
+        short = (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+        if length <= len(maps):
+            bit = short & (1 << MAP_BITS) - 1
+            possible = possible & (maps[length - 1].value[bit >> 3] >> (bit & 7) & 1).astype(bool)
+        runs.append((short, possible))
+    return codes, words, runs
+
+
+def _frequent(docs: DataFrame, least: int, lengths: list[int], maps: list[Broadcast]) -> Broadcast:
+    """A map with a bit set for every run of words, of the given lengths, that occurs ``least`` times.
+
+    Single words only count where they stand in a pair that may be frequent.
+    Runs that share a hash or a bit can only set more bits, which costs time later on
     but changes no count.  The map takes 16 MB, however large the corpus is."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, words, follows = split_words(batch["text"].to_pylist())
-            pairs, counts = np.unique(_pairs(codes, words)[follows[:-1]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
+            runs = _runs(batch["text"].to_pylist(), maps)[2]
+            (words, _), (_, pairs) = runs[:2]
+            runs[0] = words, (np.append(pairs, False) | np.append(False, pairs))[:len(words)]
+            chosen = [hashes[possible] for hashes, possible in (runs[length - 1] for length in lengths)]
+            found, counts = np.unique(np.concatenate(chosen), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["hash", "count"])
 
     def pack(part: pa.Table) -> pa.Table:
         bits = np.zeros(1 << CHUNK_BITS, bool)
         bits[part["bit"].to_numpy() & (1 << CHUNK_BITS) - 1] = True
         return pa.table({"chunk": part["chunk"][:1], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    counted = docs.select("text").mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("n"))
-    bit = F.col("pair").bitwiseAND((1 << MAP_BITS) - 1)
+    counted = docs.select("text").mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("n"))
+    bit = F.col("hash").bitwiseAND((1 << MAP_BITS) - 1)
     chunks = counted.where(F.col("n") >= least).select(bit.alias("bit"), F.shiftright(bit, CHUNK_BITS).alias("chunk")) \
         .distinct().groupBy("chunk").applyInArrow(pack, "chunk long, bits binary")
     found = np.zeros((1 << MAP_BITS - CHUNK_BITS, 1 << CHUNK_BITS - 3), np.uint8)
@@ -84,35 +103,33 @@ def _frequent_pairs(docs: DataFrame, least: int) -> Broadcast:
 def windows(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``w1`` to ``w4`` and ``count``: the longest window from each word on.
 
-    A window ends with its piece, or before a pair of words too rare for any phrase that
-    counts; the rest is padded with empty words."""
-    frequent = _frequent_pairs(docs, least)
+    A window ends with its piece, or before a word with which it is too rare for any
+    phrase that counts; the rest is padded with empty words."""
+    pairs = _frequent(docs, least, [1, 2], [])
+    triples = _frequent(docs, least, [1, 3], [pairs, pairs])
+    maps = [triples, pairs, triples]
+    maps.append(_frequent(docs, least, [LONGEST], list(maps)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, rows in batch.to_pandas().groupby("lang"):
-                yield _counted_windows(lang, rows["text"].tolist(), frequent.value)
+                yield _counted_windows(lang, *_runs(rows["text"].tolist(), maps))
 
     rows = docs.mapInArrow(run, ", ".join(f"{name} string" for name in ["lang", *WORDS]) + ", count long")
     return rows.groupBy("lang", *WORDS).agg(F.sum("count").alias("count"))
 
 
-def _counted_windows(lang: str, texts: list[str | None], frequent: np.ndarray) -> pa.RecordBatch:
-    codes, words, follows = split_words(texts)
-    if len(codes):
-        bit = _pairs(codes, words) & (1 << MAP_BITS) - 1
-        follows[:-1] &= (frequent[bit >> 3] >> (bit & 7) & 1).astype(bool)
-    columns, goes_on = {"w1": codes}, np.ones(len(codes), bool)
-    for ahead, name in enumerate(WORDS[1:], 1):
-        # Lead by one more word, as long as every word before it is followed by the next.
-        goes_on = goes_on & np.append(follows[ahead - 1:], np.zeros(ahead - 1, bool))[:len(codes)]
-        columns[name] = np.where(goes_on, np.append(codes[ahead:], np.zeros(ahead, codes.dtype))[:len(codes)], len(words))
-    counts = pd.DataFrame(columns).groupby(WORDS, sort=False).size()
+def _counted_windows(lang: str, codes: np.ndarray, words: pa.Array, runs: list[tuple]) -> pa.RecordBatch:
+    """Each distinct window with its count.  The columns lead by none to three words."""
+    columns = {name: np.full(len(codes), len(words)) for name in WORDS}
+    for ahead, (name, (_, possible)) in enumerate(zip(WORDS, runs)):
+        columns[name][:len(possible)][possible] = codes[ahead:][possible]
+    found = pd.DataFrame(columns).groupby(WORDS, sort=False).size()
     padded = pa.concat_arrays([words.cast(pa.string()), pa.array([""])])
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(counts), pa.string()),
-         *(padded.take(pa.array(counts.index.get_level_values(name).to_numpy())) for name in WORDS),
-         pa.array(counts.to_numpy(), pa.int64())], ["lang", *WORDS, "count"])
+        [pa.array([lang] * len(found), pa.string()),
+         *(padded.take(pa.array(found.index.get_level_values(name).to_numpy())) for name in WORDS),
+         pa.array(found.to_numpy(), pa.int64())], ["lang", *WORDS, "count"])
 
 
 def phrase_counts(docs: DataFrame, least: int) -> DataFrame:

@@ -30,7 +30,7 @@ SCALE = 2_000_000
 NORMAL = bytes(10 if chr(c) in ".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c
                for c in range(256))
 # Runs of words are counted by hashes of so many bits, and frequent ones noted in a map of fixed size.
-HASH_BITS, MAP_BITS, CHUNK_BITS = 40, 27, 20
+HASH_BITS, MAP_BITS, CHUNK_BITS = 32, 27, 20
 
 
 def split_words(texts: list[str | None]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -104,7 +104,7 @@ def windows(docs: DataFrame, least: int) -> DataFrame:
     """``lang``, ``w1`` to ``w4`` and ``count``: the longest window from each word on.
 
     A window ends with its piece, or before a word with which it is too rare for any
-    phrase that counts; the rest is padded with empty words."""
+    phrase that counts; the rest is padded with nulls."""
     pairs = _frequent(docs, least, [1, 2], [])
     triples = _frequent(docs, least, [1, 3], [pairs, pairs])
     maps = [triples, pairs, triples]
@@ -125,7 +125,7 @@ def _counted_windows(lang: str, codes: np.ndarray, words: pa.Array, runs: list[t
     for ahead, (name, (_, possible)) in enumerate(zip(WORDS, runs)):
         columns[name][:len(possible)][possible] = codes[ahead:][possible]
     found = pd.DataFrame(columns).groupby(WORDS, sort=False).size()
-    padded = pa.concat_arrays([words.cast(pa.string()), pa.array([""])])
+    padded = pa.concat_arrays([words.cast(pa.string()), pa.array([None], pa.string())])
     return pa.RecordBatch.from_arrays(
         [pa.array([lang] * len(found), pa.string()),
          *(padded.take(pa.array(found.index.get_level_values(name).to_numpy())) for name in WORDS),
@@ -139,7 +139,7 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
         F.sum("count").alias("count"), (LONGEST - F.bit_count(F.grouping_id())).alias("size"))
     words = F.slice(F.array(*WORDS), F.lit(1), F.col("size"))
     # A prefix that ends with padding is a shorter phrase, which has a sum of its own.
-    whole = (F.col("size") == 0) | ((F.col("count") >= least) & (F.get(F.array(*WORDS), F.col("size") - 1) != ""))
+    whole = (F.col("size") == 0) | ((F.col("count") >= least) & F.get(F.array(*WORDS), F.col("size") - 1).isNotNull())
     return rolled.where((F.col("size") >= 0) & whole).select("lang", words.alias("words"), "count")
 
 

@@ -218,6 +218,32 @@ def double_subs_by_competition(doubles: DataFrame, matches: DataFrame, catalog:
     return out.withColumn("per_match", F.col("double_subs") / F.col("matches"))
 
 
+def double_sub_payoff(events: DataFrame, doubles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Share of rallies that each team wins with its second setter and opposite on court, and without.
+
+    ``events`` are filled and numbered by rally and set.  Within a set, a team's first, third
+    and so on double substitution brings the second pair in, the others the first pair back.
+    A change of lineup on a set's first row is none."""
+    rows = events.select("match_id", F.col("set_index").cast("int").alias("set_index"), "seq")
+    starts = rows.groupBy("match_id", "set_index").agg(F.min("seq").alias("seq"))
+    made = doubles.select("match_id", "seq", "team").join(rows, ["match_id", "seq"]) \
+        .join(starts, ["match_id", "set_index", "seq"], "left_anti")
+    spans = rally_spans(events)
+    rallies = rally_table(spans).join(spans.select("match_id", "rally", F.col("_serve_seq").alias("seq")),
+                                      ["match_id", "rally"]).where("serve_team is not null and winner is not null")
+    sides = rallies.select("match_id", "set_index", "seq", "serve_team", "winner",
+                           F.explode(F.lit([codes.HOME, codes.GUEST])).alias("team"))
+    served = sides.select("match_id", "set_index", "seq", "team", (F.col("serve_team") == F.col("team")).alias("serving"),
+                          (F.col("winner") == F.col("team")).alias("won"))
+    # A set is short, so its rows fit a window; the serve's own row counts too.
+    so_far = Window.partitionBy("match_id", "set_index", "team").orderBy("seq")
+    counted = served.unionByName(made, allowMissingColumns=True) \
+        .withColumn("in_force", F.count_if(F.col("won").isNull()).over(so_far) % 2 == 1).where("won is not null")
+    teams = _catalog_sides(catalog).withColumnRenamed("side", "team")
+    return counted.join(teams, ["match_id", "team"]).groupBy("team_id", "in_force", "serving").agg(
+        F.count("*").alias("rallies"), F.count_if("won").alias("won")).withColumn("rate", F.col("won") / F.col("rallies"))
+
+
 def rally_firsts(team_events: DataFrame) -> DataFrame:
     """Per (match_id, team, rally): the rotation on the rally's first row and its set."""
     return (team_events.filter(F.col("rally").isNotNull())
@@ -248,6 +274,7 @@ def rally_spans(events: DataFrame) -> DataFrame:
                        F.count(F.lit(1)).alias("n_events"),
                        F.min_by("elapsed_s", "seq").alias("_e0"), F.max_by("elapsed_s", "seq").alias("_e1"),
                        F.min_by(codes.side_of("code"), F.when(serve, F.col("seq"))).alias("serve_team"),
+                       F.min(F.when(serve, F.col("seq"))).alias("_serve_seq"),
                        F.max_by("code", F.when(F.col("is_end"), F.col("seq"))).alias("_term"),
                        F.min("set_index").alias("set_index")))
 
@@ -421,6 +448,13 @@ def setter_credit_changes(events: DataFrame, rewritten: DataFrame, catalog: Data
                 .agg(F.sum("before").alias("sets_before"), F.sum("after").alias("sets_after")))
 
 
+def with_restored_roles(roster: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rosters, with missing roles filled from the team's other rosters where these tell them."""
+    restored = restore_missing_roles(roster, catalog).select("match_id", "line_no", F.col("role").alias("restored"))
+    return roster.distinct().join(restored, ["match_id", "line_no"], "left") \
+        .withColumn("role", F.coalesce("role", "restored")).select(*roster.columns)
+
+
 def restore_missing_roles(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every roster line without a role, with the role that the same player has most often.
 

@@ -20,6 +20,7 @@ from rallylog.operators import plan as pl
 from rallylog.operators import rallies as ra
 from rallylog.operators import repair as rp
 from rallylog.operators import setters as st
+from rallylog.operators import stats as sx
 from rallylog.plans import repair as job
 from rallylog.schemas import EVENTS, EVENT_COLUMNS, LINEUP
 from rallylog.session import fresh_folder, materialize
@@ -227,6 +228,19 @@ def repair_scout_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, outputs)
 
 
+def repair_with_restored_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repaired events of all matches, with rosters whose missing roles are restored first, so
+    that unmarked setters leave no wrong rotation behind.
+
+    The change log and the matches that can't be repaired are written beside the events."""
+    roster = sx.with_restored_roles(tb.roster_players(spark, tables_dir), tb.match_catalog(spark, tables_dir))
+    repair = job.repair_tables(tb.scout_events(spark, tables_dir), roster)
+    root = fresh_folder(spark, "restored_repair")
+    for name in ("events", "audit", "rejects"):
+        sinks.write_table(getattr(repair, name), f"{root}/{name}")
+    return spark.read.schema(EVENTS).parquet(f"{root}/events")
+
+
 def select_setters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.select_setters(tb.roster_players(spark, tables_dir))
 

@@ -86,6 +86,12 @@ def double_sub_convention_by_scout(spark: SparkSession, tables_dir: str) -> Data
                                              tb.match_catalog(spark, tables_dir))
 
 
+def double_sub_payoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether double substitutions win rallies, for each team, serving and receiving."""
+    return sx.double_sub_payoff(_with_sets(spark, tables_dir, fill=True), detect_double_subs(spark, tables_dir),
+                                tb.match_catalog(spark, tables_dir))
+
+
 def double_subs_by_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = tb.scout_events(spark, tables_dir)
     doubles = sx.detect_double_subs(ev.scan_events(ev.latest_events(events)))

@@ -11,8 +11,9 @@ times its transpose, in blocks of documents that can link at all.
    order that is the same for all.  With rare n-grams first, few unrelated
    documents meet there.  Those that meet, directly or through others, form a
    block.  A large block is cut into chunks, and each pair of chunks is a task.
-4. In a task, the product's rows are computed one by one, pairs are discarded by
-   their sizes first, and rows that can add no connection are left out.
+4. In a task, the product's rows are computed one by one, and pairs are discarded by
+   their sizes first.  Every link is counted; only as many are returned as connect
+   the documents.
 """
 
 from __future__ import annotations
@@ -109,58 +110,76 @@ def candidate_blocks(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 class Incidence:
-    """Documents by n-grams, to count how many n-grams one document shares with all.
+    """Documents by n-grams, to count how many n-grams one document shares with later ones.
 
-    ``sizes`` are those of the whole sets, of which n-grams without a partner may be missing."""
+    ``sizes`` are those of the whole sets, of which n-grams without a partner may be missing.
+    Documents before ``first`` are compared only with those from there on; without it, each is
+    compared with all that follow."""
 
-    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, first: int | None = None):
         lengths = np.array([len(s) for s in sets])
-        self.sizes = sizes
+        self.sizes, self.first = sizes, first
         self.starts = np.concatenate([[0], np.cumsum(lengths)])
         _, self.columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         rows = np.repeat(np.arange(len(sets)), lengths)
         self.rows = rows[np.argsort(self.columns, kind="stable")]
         self.column_ends = np.cumsum(counts)
-        self.column_sizes = counts
+        # By n-gram: how many of its documents are still to be compared.
+        self.left = counts if first is None else np.bincount(
+            self.columns[self.starts[first]:], minlength=len(counts))
 
     def similar(self, row: int, percent: int = PERCENT) -> np.ndarray:
-        """The documents whose similarity with this one reaches the threshold."""
+        """The later documents whose similarity with this one reaches the threshold.
+
+        Rows have to be asked for in order."""
         columns = self.columns[self.starts[row]:self.starts[row + 1]]
-        columns = columns[self.column_sizes[columns] > 1]
-        sizes = self.column_sizes[columns]
-        places = np.arange(sizes.sum()) + np.repeat(self.column_ends[columns] - np.cumsum(sizes), sizes)
+        if self.first is None:
+            self.left[columns] -= 1
+        left = self.left[columns]
+        places = np.arange(left.sum()) + np.repeat(self.column_ends[columns] - np.cumsum(left), left)
         others = self.rows[places]
-        size = self.sizes[row]
-        fits = (100 * self.sizes >= percent * size) & (percent * self.sizes <= 100 * size)
-        shared = np.bincount(others[fits[others]], minlength=len(self.sizes))
-        return np.flatnonzero((100 * shared >= percent * (size + self.sizes - shared)) & (shared > 0))
-
-
-def spanning_links(sets: list[np.ndarray], sizes: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that connect the documents just as all their links do.
-
-    A row is computed only while its document is outside the largest group found so
-    far; links within a group add nothing."""
-    incidence = Incidence(sets, sizes)
-    group, computed, links = np.arange(len(sets)), np.zeros(len(sets), bool), []
-    while True:
-        largest = np.bincount(group, minlength=1).argmax()
-        left = np.flatnonzero(~computed & (group != largest))
-        if not len(left):
-            return links
-        row = left[incidence.sizes[left].argmax()]
-        computed[row] = True
-        for other in incidence.similar(row, percent):
-            if group[other] != group[row]:
-                links.append((int(row), int(other)))
-                group[group == group[other]] = group[row]
+        size, sizes = self.sizes[row], self.sizes[others]
+        others = others[(100 * sizes >= percent * size) & (percent * sizes <= 100 * size)]
+        if 16 * len(others) < len(self.sizes):
+            found, shared = np.unique(others, return_counts=True)
+        else:
+            shared = np.bincount(others)
+            found = np.flatnonzero(shared)
+            shared = shared[found]
+        return found[100 * shared >= percent * (size + self.sizes[found] - shared)]
+
+
+def count_links(sets: list[np.ndarray], sizes: np.ndarray, copies: np.ndarray, first: int | None = None,
+                percent: int = PERCENT) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """How many documents each set links to, and pairs that connect the sets just as all links do.
+
+    ``copies`` says how many documents have each set.  With ``first``, only links between
+    the sets before that place and those from there on count."""
+    incidence = Incidence(sets, sizes, first)
+    parent, counts, pairs = np.arange(len(sets)), np.zeros(len(sets), np.int64), []
+    for row in range(len(sets) if first is None else first):
+        found = incidence.similar(row, percent)
+        if not len(found):
+            continue
+        counts[row] += copies[found].sum()
+        counts[found] += copies[row]
+        ends = np.append(found, row)
+        roots = parent[ends]
+        while (parent[roots] != roots).any():
+            roots = parent[roots]
+        parent[ends] = roots
+        groups, places = np.unique(roots[:-1], return_index=True)
+        apart = groups != roots[-1]
+        pairs += [(row, int(other)) for other in found[places[apart]]]
+        parent[groups] = roots[-1]
+    return counts, pairs
 
 
 def _tasks(members: DataFrame, chunk: int) -> DataFrame:
     """One row of ``members`` for each ``task`` in which its block is multiplied.
 
-    Small blocks share tasks.  In a block of several chunks, a document goes to one
-    task for each chunk, its own included."""
+    Small blocks share tasks.  A block of several chunks has a task for each chunk and for
+    each pair of chunks; ``second`` marks the rows of a pair's second chunk."""
     length = F.sum(F.size("grams"))
     blocks = members.groupBy("component").agg((F.floor(length / chunk) + 1).cast("int").alias("chunks"))
     bins = (members.agg(length).first()[0] or 0) // chunk + 1
@@ -169,42 +188,61 @@ def _tasks(members: DataFrame, chunk: int) -> DataFrame:
     own = F.pmod(F.xxhash64("class"), F.col("chunks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.col("component").alias("block"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    return members.join(blocks, "component").select(
-        "class", "n_shingles", "grams", F.explode(F.when(F.col("chunks") == 1, shared).otherwise(pairs)).alias("task"))
+    tasks = F.explode(F.when(F.col("chunks") == 1, shared).otherwise(pairs)).alias("task")
+    return members.join(blocks, "component").select("class", "n_shingles", "copies", "grams", own.alias("own"), tasks) \
+        .withColumn("second", (F.col("task.i") != F.col("task.j")) & (F.col("own") == F.col("task.j"))).drop("own")
 
 
 def _links(tasks: DataFrame) -> DataFrame:
-    """Edges ``a`` and ``b`` between classes, enough to connect all that link."""
-    def multiply(part: pa.Table) -> pa.Table:
-        names = part["class"].to_numpy()
-        found = spanning_links([x.values.to_numpy() for x in part["grams"]], part["n_shingles"].to_numpy())
-        ends = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": names[ends[:, 0]], "b": names[ends[:, 1]]})
+    """``class``, ``n``, the documents that it links to in a task, and ``to``, some of their classes.
 
-    return tasks.groupBy("task").applyInArrow(multiply, "a long, b long")
+    The latter are enough to connect all classes that link."""
+    def multiply(part: pa.Table) -> pa.Table:
+        part = part.sort_by("second")
+        second = part["second"].to_numpy()
+        first = int(np.argmax(second)) if second.any() else None
+        if first is None and part["task"][0]["i"].as_py() != part["task"][0]["j"].as_py():
+            first = len(second)  # the pair's second chunk is empty
+        counts, pairs = count_links([x.values.to_numpy() for x in part["grams"]], part["n_shingles"].to_numpy(),
+                                    part["copies"].to_numpy(), first)
+        names, to = part["class"].to_numpy(), [[] for _ in counts]
+        for row, other in pairs:
+            to[row].append(names[other])
+        rows = np.flatnonzero(counts)
+        return pa.table({"class": names[rows], "n": counts[rows],
+                         "to": pa.array([to[row] for row in rows], pa.list_(pa.int64()))})
+
+    return tasks.groupBy("task").applyInArrow(multiply, "class long, n long, to array<long>")
 
 
 def similar_documents(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
     Two documents link when 100 times the size of their n-gram sets' intersection
     is at least 75 times that of their union.  The component is the smallest
-    ``doc_id`` that links lead to, the document's own included; texts that are null
-    or have no words link with nothing.
+    ``doc_id`` that links lead to, the document's own included, and ``n_links`` counts the
+    other rows that link with this one.  Texts that are null or have no words link with
+    nothing; a repeated row is a document of its own.
     """
     rows = written(classify(docs), "classes")
+    classes = rows.where("n_shingles > 0").groupBy("class").agg(
+        F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     sets = written(shared_ngrams(docs), "shared")
-    members = written(sets.join(candidate_blocks(sets), "class"), "members")
-    linked = connected_components(_links(_tasks(members, chunk)))
-    named = rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least")) \
-        .join(linked.withColumnRenamed("node", "class"), "class", "left") \
-        .select("class", "least", F.coalesce("component", "class").alias("component"))
+    members = written(sets.join(candidate_blocks(sets), "class").join(classes.select("class", "copies"), "class"), "members")
+    links = written(_links(_tasks(members, chunk)), "links")
+    linked = connected_components(links.select(F.col("class").alias("a"), F.explode("to").alias("b")))
+    named = classes.join(linked.withColumnRenamed("node", "class"), "class", "left") \
+        .join(links.groupBy("class").agg(F.sum("n").alias("n")), "class", "left") \
+        .select("class", "least", F.coalesce("component", "class").alias("component"),
+                (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return rows.join(named.join(smallest, "component").select("class", "component_id"), "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = named.join(smallest, "component").select("class", "component_id", "n_links")
+    return rows.join(found, "class", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def document_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of near copies among all documents."""
+    """Groups of near copies among all documents, and how many others each document links with."""
     small_batches(spark)
     return similar_documents(table(spark, tables_dir, "documents").select("doc_id", "text"))

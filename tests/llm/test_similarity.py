@@ -1,10 +1,11 @@
-"""Components equal those of comparing every pair of documents."""
+"""Components and link counts equal those of comparing every pair of documents."""
 
 from __future__ import annotations
 
 import random
 import re
 
+import numpy as np
 import pytest
 
 from rallylog.llm import similarity
@@ -19,13 +20,15 @@ def shingles(text):
 
 def every_pair(docs):
     sets = {i: shingles(t) for i, t in docs}
-    component = {i: i for i in sets}
+    component, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((component[a], component[b]))
                 component = {i: low if c == high else c for i, c in component.items()}
-    return {i: (len(sets[i]), component[i]) for i in sets}
+                links[a] += 1
+                links[b] += 1
+    return {i: (len(sets[i]), component[i], links[i]) for i in sets}
 
 
 def corpus(rng):
@@ -50,10 +53,21 @@ def corpus(rng):
 def test_equals_comparing_every_pair(spark, chunk):
     docs = corpus(random.Random(chunk))
     df = spark.createDataFrame([(*d, 1, 1) for d in docs], "doc_id long, text string, class int, component int")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_documents(df, chunk).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links)
+             for r in similarity.similar_documents(df, chunk).collect()}
     assert found == every_pair(docs)
 
 
+def test_many_short_documents_in_one_task():
+    """Work grows with the n-grams that documents share, not with all pairs of documents."""
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 40, 9)) for _ in range(30_000)]
+    sets += [np.array([*s[1:], 7]) for s in sets[:100]]
+    sizes = np.array([len(s) for s in sets])
+    counts, pairs = similarity.count_links(sets, sizes, np.ones(len(sets), np.int64))
+    assert sorted(pairs) == [(i, 30_000 + i) for i in range(100)] and counts.sum() == 200
+
+
 def test_empty_table(spark):
     assert similarity.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

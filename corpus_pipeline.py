@@ -22,10 +22,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Rows that repeat an id are one document: its smallest text stays.  Null and empty texts
+    are like no other, so they stay."""
     small_batches(spark)
-    kept = similarity.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(DOCUMENT_COLUMNS)
+    kept = similarity.similar_documents(docs).groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows")).where("kept")
+    kept = written(kept, "kept")
+    # Only texts of repeated ids are shuffled.
+    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi").select(DOCUMENT_COLUMNS)
+    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min(F.struct(DOCUMENT_COLUMNS[1:])).alias("row"))
+    return once.unionByName(repeated.select("doc_id", "row.*"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -198,11 +198,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                   most_coverage: float = 0.5) -> DataFrame:
     """Cut benchmark passages out of documents; drop those of which more than
-    ``most_coverage`` is hit.  Clean documents stay as they are."""
-    found = find_leaks(docs, benchmark, window)
-    n_hit = F.size("leak.hits")
-    kept = found.where(n_hit <= most_coverage * F.col("leak.n_words"))
-    return kept.withColumn("text", F.coalesce("leak.rest", "text")).drop("leak")
+    ``most_coverage`` is hit.  Clean documents stay as they are, null and empty texts and
+    repeated rows included, and so do all other columns."""
+    # Packed, so that a column of the documents may be named like one of the findings.
+    found = find_leaks(docs.select(F.struct("*").alias("doc"), "text"), benchmark, window)
+    kept = found.where(F.size("leak.hits") <= most_coverage * F.col("leak.n_words"))
+    return kept.select(*(F.coalesce("leak.rest", "text").alias(name) if name == "text" else F.col("doc")[name].alias(name)
+                         for name in docs.columns))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

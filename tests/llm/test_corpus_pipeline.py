@@ -42,3 +42,11 @@ def test_stages(spark, tmp_path):
     assert all(last[i] == texts[i] for i in last if i not in (2, 4))
     tokens = {r.doc_id: r.token_ids for r in corpus_pipeline.run(spark, folder).collect()}
     assert set(tokens) == set(last) and len(tokens[0]) > 80
+
+
+def test_repeated_rows_are_one_document(spark, tmp_path):
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(3, text), (3, text), (3, text), (5, text + " more"), (6, None), (6, None), (7, ""), (8, "one other")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA)
+    found = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text or "") for r in found) == [(3, text), (6, ""), (7, ""), (8, "one other")]

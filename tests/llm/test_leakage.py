@@ -63,3 +63,13 @@ def test_blocks_of_items_and_cutting(spark):
     kept = {r.doc_id: r.text for r in leakage.decontaminate(docs, benchmark).collect()}
     assert set(kept) == {1, 3} and kept[3] == rest
     assert kept[1].split() == [*f"{rest}.".split(), "end"]
+
+
+def test_documents_keep_columns_named_like_findings(spark):
+    item = " ".join(f"word{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, item + " x" * 30, "a", 7), (2, None, "b", 8),
+                                  (2, None, "b", 8)], "doc_id long, text string, leak string, doc long")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = leakage.decontaminate(docs, benchmark)
+    assert found.columns == docs.columns
+    assert sorted((r.doc_id, r.leak, r.doc) for r in found.collect()) == [(1, "a", 7), (2, "b", 8), (2, "b", 8)]

@@ -448,6 +448,26 @@ def setter_credit_changes(events: DataFrame, rewritten: DataFrame, catalog: Data
                 .agg(F.sum("before").alias("sets_before"), F.sum("after").alias("sets_after")))
 
 
+def attack_results_by_setter(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How attacks end off each player's sets, per team and rotation, over catalogued matches.
+
+    An attack counts if the last touch before it in its rally is a set by its own team.
+    ``events`` are repaired events with ``rally``."""
+    touches = events.where(codes.matches("code", codes.TOUCH) & F.col("rally").isNotNull()) \
+        .select("match_id", "rally", "seq", "code", "home_rot", "guest_rot")
+    near = ordered_scan(touches, ["match_id", "rally"], "seq", prev={"before": "code"})
+    side, grade, ball = codes.side_of("code"), F.substring("code", 6, 1), codes.classify("before")
+    attacks = near.where(codes.matches("code", codes.ATTACK) & (ball["kind"] == "set") & (ball["code_team"] == side)) \
+        .select("match_id", side.alias("side"), ball["jersey"].alias("jersey"), grade.alias("grade"),
+                F.when(side == codes.HOME, F.col("home_rot")).otherwise(F.col("guest_rot")).alias("rot"))
+    per_match = attacks.groupBy("match_id", "side", "jersey", "rot").agg(
+        F.count("*").alias("attacks"), F.count_if(F.col("grade") == "#").alias("kills"),
+        F.count_if(F.col("grade").isin("=", "/")).alias("errors"))
+    totals = per_match.join(_catalog_sides(catalog), ["match_id", "side"]).groupBy("team_id", "jersey", "rot").agg(
+        *(F.sum(name).alias(name) for name in ("attacks", "kills", "errors")))
+    return totals.withColumn("efficiency", (F.col("kills") - F.col("errors")) / F.col("attacks"))
+
+
 def with_restored_roles(roster: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rosters, with missing roles filled from the team's other rosters where these tell them."""
     restored = restore_missing_roles(roster, catalog).select("match_id", "line_no", F.col("role").alias("restored"))

@@ -228,6 +228,11 @@ def repair_scout_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, outputs)
 
 
+def rallies_left_to_fix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A work list for scouts: rallies that are still wrong after the repair, and why."""
+    return job.rallies_left_to_fix(_repair(spark, tables_dir), tb.roster_players(spark, tables_dir))
+
+
 def repair_with_restored_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repaired events of all matches, with rosters whose missing roles are restored first, so
     that unmarked setters leave no wrong rotation behind.

@@ -106,5 +106,27 @@ def wrong_rotations(plan: DataFrame) -> DataFrame:
                                    "new_setter", "serve_seq", "start_seq", "end_seq", "carried")
 
 
+# Why a rally is still wrong after the repair, where the name of its status doesn't say it.
+LEFT_REASONS = {"ok": "previous_repair", "repair": "repaired"}
+
+
+def rallies_left_to_fix(repair: RepairResult, roster: DataFrame) -> DataFrame:
+    """Rallies of accepted matches whose rotation contradicts the setter even after the repair.
+
+    ``reason`` is the condition that kept the rally from being repaired; ``previous_repair``
+    if only the repair of the rally before made it wrong, and ``repaired`` if its own
+    repair left some events wrong.  ``first_seq`` and ``timecode`` are those of the first of
+    the ``n_left`` wrong events."""
+    wrong = prepare(repair.events, roster).team_events.where(st.mismatch())
+    rallies = wrong.groupBy("match_id", "team", "rally").agg(
+        F.count("*").alias("n_left"), F.min(F.struct("seq", "elapsed_s")).alias("first"))
+    reason = F.col("status")
+    for status, name in LEFT_REASONS.items():
+        reason = F.when(F.col("status") == status, name).otherwise(reason)
+    timed = ev.add_timecode(rallies.select("*", F.col("first.seq").alias("first_seq"), "first.elapsed_s"))
+    return timed.join(repair.plan.select("match_id", "team", "rally", reason.alias("reason")), ["match_id", "team", "rally"]) \
+        .select("match_id", "team", "rally", "reason", "n_left", "first_seq", "timecode")
+
+
 __all__ = ["Prepared", "RepairResult", "prepare", "repair_tables", "reject_matches",
-           "wrong_rotations"]
+           "rallies_left_to_fix", "wrong_rotations"]

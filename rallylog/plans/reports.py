@@ -157,6 +157,13 @@ def setter_credit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sx.setter_credit_changes(repair.events, repair.codes, tb.match_catalog(spark, tables_dir))
 
 
+def attack_results_by_setter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which setters' balls score in which rotation, read from repaired matches, where codes
+    and rotations name the right setter."""
+    repair = job.repair_tables(tb.scout_events(spark, tables_dir), tb.roster_players(spark, tables_dir))
+    return sx.attack_results_by_setter(ev.segment_events(repair.events, fill=False), tb.match_catalog(spark, tables_dir))
+
+
 def restore_missing_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roles that rosters leave out, from the player's lines in the team's other rosters."""
     return sx.restore_missing_roles(tb.roster_players(spark, tables_dir), tb.match_catalog(spark, tables_dir))

@@ -1,7 +1,7 @@
 """Streaming jobs run over a folder of landed tables until all input is read.
 
-Each function streams the landed table (as a file stream filtered to that
-table's file) through the job with a fresh checkpoint and output folder under
+Each function streams the landed table (one Parquet file or a folder of
+them) through the job with a fresh checkpoint and output folder under
 the session's shared root, waits until everything available is processed,
 and returns the job's final table.
 """
@@ -60,7 +60,7 @@ def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_arrivals")
     _done(jobs.file_arrivals(jobs.file_stream(spark, tables_dir, FILES_FILE), f"{root}/table",
                              f"{root}/checkpoint"))
-    return jobs.daily_arrivals(spark.read.parquet(f"{root}/table"))
+    return jobs.daily_arrivals(spark.read.schema(jobs.ARRIVALS).parquet(f"{root}/table"))
 
 
 def repair_incoming_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def _repair_in_parts(spark: SparkSession, files: DataFrame, parts: int = 2) -> s
     root = fresh_folder(spark, "stream_resume")
     for part in range(parts):
         files.where(F.pmod(F.xxhash64("path"), F.lit(parts)) == part).write.mode("append").parquet(f"{root}/landed")
-        _done(jobs.repair_incoming(jobs.file_stream(spark, f"{root}/landed", "*.parquet"), f"{root}/out",
+        _done(jobs.repair_incoming(jobs.file_stream(spark, root, "landed"), f"{root}/out",
                                    f"{root}/checkpoint"))
     return f"{root}/out"
 

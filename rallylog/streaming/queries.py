@@ -45,7 +45,7 @@ def stream_loads_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_folder(spark, "stream_loads")
     _done(jobs.loads_per_hour(jobs.event_stream(spark, tables_dir, EVENTS_FILE), f"{root}/table",
                               f"{root}/checkpoint"))
-    return jobs.hourly_loads(spark.read.parquet(f"{root}/table"))
+    return jobs.hourly_loads(spark.read.schema(jobs.LOADS).parquet(f"{root}/table"))
 
 
 def stream_mismatch_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

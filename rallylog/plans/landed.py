@@ -144,7 +144,7 @@ def summarize_rallies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rallies_without_setter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ra.rallies_without_setter(_prepared(spark, tables_dir).summary)
+    return ra.rallies_without_setter(_prepared(spark, tables_dir).summary, _latest(spark, tables_dir))
 
 
 def find_stops(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,21 +24,23 @@ def rally_features(team_events: DataFrame) -> DataFrame:
     ``rot`` is the rotation recorded at the first event, ``set_pos`` the position of
     the player on court who sets most in the match, ``share`` the tenth of the team's
     sets that are this player's, and ``label`` the rostered setter's position (0: none)."""
+    # Plain numbers are aggregated in a hash table; an array would make Spark sort every event.
+    at_first = {"rot": F.col("rot"), "setter_pos": F.col("setter_pos")} | {f"p{i}": F.get("lineup", F.lit(i)) for i in range(6)}
     first = team_events.filter(F.col("rally").isNotNull()).groupBy("match_id", "team", "rally").agg(
-        F.min_by(F.struct("rot", "lineup", "setter_pos"), "seq").alias("first"))
+        *(F.min_by(value, "seq").alias(name) for name, value in at_first.items()))
     own_set = codes.matches("code", codes.SET) & (F.substring("code", 1, 1) == F.col("prefix"))
     # A team has 99 jersey numbers at most.
     sets = (team_events.filter(own_set).groupBy("match_id", "team", codes.two_digits("code", 2).alias("jersey"))
                        .agg(F.count("*").alias("n")).groupBy("match_id", "team")
                        .agg(F.map_from_entries(F.collect_list(F.struct("jersey", "n"))).alias("sets"),
                             F.sum("n").alias("all_sets")))
-    made = F.transform("first.lineup", lambda jersey: F.coalesce(F.try_element_at("sets", jersey), F.lit(0)))
+    made = F.transform(F.array(*(f"p{i}" for i in range(6))), lambda jersey: F.coalesce(F.try_element_at("sets", jersey), F.lit(0)))
     return (first.join(sets, ["match_id", "team"], "left").withColumn("made", made)
                  .withColumn("most", F.coalesce(F.array_max("made"), F.lit(0)))
-                 .select("match_id", "team", "rally", F.col("first.rot").alias("rot"),
+                 .select("match_id", "team", "rally", "rot",
                          F.when(F.col("most") > 0, F.array_position("made", F.col("most"))).cast("int").alias("set_pos"),
                          F.coalesce(F.floor(TENTHS * F.col("most") / F.col("all_sets")), F.lit(0)).alias("share"),
-                         F.col("first.setter_pos").alias("label")))
+                         F.col("setter_pos").alias("label")))
 
 
 def train(features: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from rallylog.operators import repair as rp
 from rallylog.operators import setters as st
 from rallylog.operators import stats as sx
 from rallylog.plans import repair as job
-from rallylog.schemas import EVENTS, EVENT_COLUMNS, LINEUP
+from rallylog.schemas import EVENTS, EVENT_COLUMNS, LINEUP, REPAIR_COLUMNS
 from rallylog.session import fresh_folder, materialize
 from rallylog.sources import files as fs
 from rallylog.sources import sinks
@@ -168,9 +168,10 @@ def find_wrong_rotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.wrong_rotations(plan)
 
 
-def _repair(spark: SparkSession, d: str, with_files: bool = False) -> job.RepairResult:
+def _repair(spark: SparkSession, d: str, with_files: bool = False,
+            columns: list[str] = REPAIR_COLUMNS) -> job.RepairResult:
     file_rejects = fs.file_rejects(tb.scout_files(spark, d)) if with_files else None
-    return job.repair_tables(tb.scout_events(spark, d), tb.roster_players(spark, d), file_rejects)
+    return job.repair_tables(tb.scout_events(spark, d).select(*columns), tb.roster_players(spark, d), file_rejects)
 
 
 def attach_player_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +220,7 @@ def repair_scout_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each is written as a table of its own.  The result shows all four: ``output`` names
     the table, and ``row`` holds one of its rows as JSON."""
-    repair, root = _repair(spark, tables_dir), fresh_folder(spark, "repair")
+    repair, root = _repair(spark, tables_dir, columns=EVENT_COLUMNS), fresh_folder(spark, "repair")
     outputs = []
     for name in ("events", "audit", "rejects", "changes"):
         sinks.write_table(getattr(repair, name), f"{root}/{name}")

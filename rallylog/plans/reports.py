@@ -12,6 +12,7 @@ from rallylog.operators import events as ev
 from rallylog.operators import setters as st
 from rallylog.operators import stats as sx
 from rallylog.plans import repair as job
+from rallylog.schemas import REPAIR_COLUMNS
 from rallylog.sources import files as fs
 from rallylog.sources import tables as tb
 
@@ -153,14 +154,14 @@ def top_serve_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def setter_credit_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets credited to each player before and after the repair."""
-    repair = job.repair_tables(tb.scout_events(spark, tables_dir), tb.roster_players(spark, tables_dir))
+    repair = job.repair_tables(tb.scout_events(spark, tables_dir).select(*REPAIR_COLUMNS), tb.roster_players(spark, tables_dir))
     return sx.setter_credit_changes(repair.events, repair.codes, tb.match_catalog(spark, tables_dir))
 
 
 def attack_results_by_setter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which setters' balls score in which rotation, read from repaired matches, where codes
     and rotations name the right setter."""
-    repair = job.repair_tables(tb.scout_events(spark, tables_dir), tb.roster_players(spark, tables_dir))
+    repair = job.repair_tables(tb.scout_events(spark, tables_dir).select(*REPAIR_COLUMNS), tb.roster_players(spark, tables_dir))
     return sx.attack_results_by_setter(ev.segment_events(repair.events, fill=False), tb.match_catalog(spark, tables_dir))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rallylog.llm import byte_pairs, leakage, quality, secrets, similarity
-from rallylog.llm.corpus import DOCUMENT_COLUMNS, small_batches, table, written
+from rallylog.llm.corpus import DOCUMENT_COLUMNS, set_apart, small_batches, table, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,14 +27,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows that repeat an id are one document: its smallest text stays.  Null and empty texts
     are like no other, so they stay."""
     small_batches(spark)
-    kept = similarity.similar_documents(docs).groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows")).where("kept")
-    kept = written(kept, "kept")
-    # Only texts of repeated ids are shuffled.
-    once = docs.join(kept.where("rows = 1"), "doc_id", "left_semi").select(DOCUMENT_COLUMNS)
-    repeated = docs.join(kept.where("rows > 1"), "doc_id", "left_semi").groupBy("doc_id").agg(
+    judged = written(similarity.similar_documents(docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows")), "judged")
+    # Most documents stay as they are, and their texts aren't shuffled.
+    same, others = set_apart(docs.where("doc_id is not null"), judged.where("not kept or rows > 1"), "doc_id")
+    others = others.join(judged.where("kept"), "doc_id", "left_semi").groupBy("doc_id").agg(
         F.min(F.struct(DOCUMENT_COLUMNS[1:])).alias("row"))
-    return once.unionByName(repeated.select("doc_id", "row.*"))
+    return same.select(DOCUMENT_COLUMNS).unionByName(others.select("doc_id", "row.*"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rallylog.session import fresh_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Bits of the map that tells which rows may be listed.
+MAP_BITS = 1 << 26
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +32,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = fresh_folder(spark, name)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def set_apart(rows: DataFrame, listed: DataFrame, key: str, bits: int = MAP_BITS) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key is surely not in ``listed``, and all others, without shuffling any.
+
+    A map of fixed size has a bit set for every listed key.  Keys that share a bit with
+    one of them are among the others too, so these still have to be joined."""
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
+    words = listed.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit")) \
+        .groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left") \
+        .withColumn("_listed", F.coalesce(F.getbit("_bits", bit), F.lit(0)) == 1)
+    return tuple(marked.where(found).select(rows.columns) for found in (~F.col("_listed"), F.col("_listed")))

@@ -91,8 +91,10 @@ def shared_ngrams(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     same = Window.partitionBy("gram")
     shared = rows.select("*", F.count("*").over(same).alias("rows"), F.min("class").over(same).alias("first"),
                          F.max("class").over(same).alias("last")).where("first != last")
-    return shared.groupBy("class", "n_shingles").agg(
-        F.sort_array(F.collect_set(F.struct("rows", "gram")))["gram"].alias("grams")) \
+    # One number sorts by rows, then by n-gram.
+    ranked = F.least("rows", F.lit((1 << 63 - BITS) - 1)) * (1 << BITS) + F.col("gram")
+    return shared.groupBy("class", "n_shingles").agg(F.sort_array(F.collect_set(ranked)).alias("ranked")).select(
+        "class", "n_shingles", F.transform("ranked", lambda x: x.bitwiseAND((1 << BITS) - 1)).alias("grams")) \
         .where(100 * F.size("grams") >= percent * F.col("n_shingles"))
 
 
@@ -175,12 +177,12 @@ def count_links(sets: list[np.ndarray], sizes: np.ndarray, copies: np.ndarray, f
     return counts, pairs
 
 
-def _tasks(members: DataFrame, chunk: int) -> DataFrame:
-    """One row of ``members`` for each ``task`` in which its block is multiplied.
+def _tasks(members: DataFrame, sets: DataFrame, chunk: int) -> DataFrame:
+    """One row of ``members``, with its n-grams, for each ``task`` in which its block is multiplied.
 
     Small blocks share tasks.  A block of several chunks has a task for each chunk and for
     each pair of chunks; ``second`` marks the rows of a pair's second chunk."""
-    length = F.sum(F.size("grams"))
+    length = F.sum("n_shared")
     blocks = members.groupBy("component").agg((F.floor(length / chunk) + 1).cast("int").alias("chunks"))
     bins = (members.agg(length).first()[0] or 0) // chunk + 1
     shared = F.array(F.struct(F.pmod(F.xxhash64("component"), F.lit(bins)).alias("block"),
@@ -189,8 +191,9 @@ def _tasks(members: DataFrame, chunk: int) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
         F.col("component").alias("block"), F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     tasks = F.explode(F.when(F.col("chunks") == 1, shared).otherwise(pairs)).alias("task")
-    return members.join(blocks, "component").select("class", "n_shingles", "copies", "grams", own.alias("own"), tasks) \
-        .withColumn("second", (F.col("task.i") != F.col("task.j")) & (F.col("own") == F.col("task.j"))).drop("own")
+    second = (F.col("task.i") != F.col("task.j")) & (F.col("own") == F.col("task.j"))
+    return members.join(blocks, "component").select("class", "copies", own.alias("own"), tasks) \
+        .select("class", "copies", "task", second.alias("second")).join(sets, "class")
 
 
 def _links(tasks: DataFrame) -> DataFrame:
@@ -228,8 +231,10 @@ def similar_documents(docs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     classes = rows.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     sets = written(shared_ngrams(docs), "shared")
-    members = written(sets.join(candidate_blocks(sets), "class").join(classes.select("class", "copies"), "class"), "members")
-    links = written(_links(_tasks(members, chunk)), "links")
+    # Blocks are dealt to tasks before the n-grams join them, so these are shuffled no more often than needed.
+    members = written(sets.select("class", F.size("grams").alias("n_shared")).join(candidate_blocks(sets), "class")
+                      .join(classes.select("class", "copies"), "class"), "members")
+    links = written(_links(_tasks(members, sets, chunk)), "links")
     linked = connected_components(links.select(F.col("class").alias("a"), F.explode("to").alias("b")))
     named = classes.join(linked.withColumnRenamed("node", "class"), "class", "left") \
         .join(links.groupBy("class").agg(F.sum("n").alias("n")), "class", "left") \

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from rallylog.llm.corpus import DOCUMENT_COLUMNS
+from rallylog.llm.corpus import DOCUMENT_COLUMNS, set_apart
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,3 +50,15 @@ def test_repeated_rows_are_one_document(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA)
     found = corpus_pipeline.keep_one_of_similar(spark, docs, str(tmp_path)).collect()
     assert sorted((r.doc_id, r.text or "") for r in found) == [(3, text), (6, ""), (7, ""), (8, "one other")]
+
+
+def test_texts_that_stay_are_not_shuffled(spark):
+    rows = spark.range(1000).selectExpr("id doc_id", "repeat('a', 50) text")
+    listed = spark.range(0, 1000, 50).selectExpr("id doc_id")
+    for bits in (64, 1 << 26):
+        same, others = set_apart(rows, listed, "doc_id", bits)
+        kept, found = ({r.doc_id for r in part.collect()} for part in (same, others))
+        assert kept | found == set(range(1000)) and not kept & found
+        assert found >= set(range(0, 1000, 50)) and (bits == 64 or len(found) == 20)
+    plan = same._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
